@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickstream.functions.times import floor_time
 from tickstream.schemas import BAR_SCHEMA, TICK_SCHEMA, WATCHLIST_SCHEMA
 
 
@@ -13,13 +17,41 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+def spread(df: DataFrame, keys: list[Column] | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table stored as one unsplittable file (a single row group) is otherwise read and
+    expanded by one task. Large tables have at least as many splits as cores and pass
+    through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hashing is deterministic on retry without the sort a round-robin needs; keys that
+        # keep related rows together (a symbol's hour of ticks) keep partial aggregation
+        # effective.
+        return df.repartition(cores, *(keys or [df[c] for c in df.columns]))
+    return df
+
+
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: T.StructType,
+    spread_small: bool = True,
+    keys: list[Column] | None = None,
+) -> DataFrame:
+    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spread(df, keys) if spread_small else df
+
 
+def read_ticks(spark: SparkSession, data_dir: str, spread_small: bool = True) -> DataFrame:
+    """Landed ticks: ``ticker, stream_time, bar_start, prices, volume, dividends, stock_splits``.
 
-def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed ticks: ``ticker, stream_time, bar_start, prices, volume, dividends, stock_splits``."""
-    return read_table(spark, data_dir, "ticks", TICK_SCHEMA)
+    ``spread_small=False`` keeps the file's row order (the landing order) in each split.
+    """
+    keys = [F.col("ticker"), floor_time("stream_time", timedelta(hours=1))]
+    return read_table(spark, data_dir, "ticks", TICK_SCHEMA, spread_small, keys)
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
