@@ -55,3 +55,15 @@ EXACT_PRICE_TYPE = "decimal(38,16)"
 def exact_mean(c: Column | str) -> Column:
     """Order-independent mean of a price column (NULLs ignored), as a double."""
     return F.avg(_col(c).try_cast(EXACT_PRICE_TYPE)).cast("double")
+
+
+def sample_std(c: Column | str) -> Column:
+    """Sample standard deviation aggregate, 0.0 below two values and exactly 0.0 when all
+    values are equal.
+
+    Spark's merge of partial moments can leave a one-ulp residue for equal values (for
+    example when a partial buffer is empty), which would turn a closed market's zero
+    volatility into noise and break ties in the alert threshold.
+    """
+    v = _col(c)
+    return F.when(F.min(v) == F.max(v), F.lit(0.0)).otherwise(F.coalesce(F.stddev_samp(v), F.lit(0.0)))

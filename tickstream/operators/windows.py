@@ -27,7 +27,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.prices import exact_mean, nan_to_null, pct_change
+from tickstream.functions.prices import exact_mean, nan_to_null, pct_change, sample_std
 from tickstream.functions.times import micros
 
 
@@ -90,7 +90,7 @@ def window_stats(
     agg = expanded.groupBy("ticker", (F.col("_base") - F.col("_o") * F.lit(step)).alias("_ws")).agg(
         F.count(F.lit(1)).alias("tick_count"),
         exact_mean("_price").alias("avg_price"),
-        F.coalesce(F.stddev_samp("_price"), F.lit(0.0)).alias("price_volatility"),
+        sample_std("_price").alias("price_volatility"),
     )
     return agg.select(
         F.timestamp_micros("_ws").alias("window_start"),
@@ -129,7 +129,7 @@ def window_metrics(
         .agg(
             F.count_if(in_cur).alias("_n"),
             exact_mean(F.when(in_cur, F.col("_price"))).alias("avg_price"),
-            F.stddev_samp(F.when(in_cur, F.col("_price"))).alias("_sd"),
+            sample_std(F.when(in_cur, F.col("_price"))).alias("price_volatility"),
             F.count_if(in_prev).alias("_n_prev"),
             exact_mean(F.when(in_prev, F.col("_price"))).alias("_prev_avg"),
         )
@@ -140,7 +140,7 @@ def window_metrics(
         F.timestamp_micros(F.col("_ws") + F.lit(length)).alias("window_end"),
         "ticker",
         "avg_price",
-        F.coalesce(F.col("_sd"), F.lit(0.0)).alias("price_volatility"),
+        "price_volatility",
         pct_change("avg_price", "_prev_avg").alias("price_pct_change"),
     )
 
