@@ -85,3 +85,20 @@ def test_latest_per_symbol_keeps_stale_symbols(spark):
     out = rows_by(S.latest_per_symbol(metrics(spark, CASE)), "ticker")
     assert out[("STALE",)]["window_start"] == datetime(2024, 1, 2, 10, 4)
     assert len(out) == 6
+
+
+def test_latest_window_fast_path_equals_general(spark, data_root):
+    import os
+
+    from tickstream.operators import windows
+    from tickstream.plans.summary import latest_window_metrics
+    from tickstream.sources.tables import read_ticks
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    for profile in (windows.DEFAULT_PROFILE, windows.HOURLY_PROFILE, windows.TUMBLING_PROFILE):
+        fast = rows_by(latest_window_metrics(spark, data_dir, profile), "ticker")
+        general = rows_by(S.latest_window(windows.window_metrics(read_ticks(spark, data_dir), profile)), "ticker")
+        assert fast.keys() == general.keys() and fast
+        for k in fast:
+            assert fast[k]["window_start"] == general[k]["window_start"]
+            assert close(fast[k]["avg_price"], general[k]["avg_price"])

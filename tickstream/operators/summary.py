@@ -26,8 +26,11 @@ def latest_window(metrics: DataFrame) -> DataFrame:
     A symbol without a row in that window is absent. The greatest start is a one-row
     aggregate, broadcast into a semi join; no value reaches the Spark driver.
     """
-    latest = metrics.agg(F.max("window_start").alias("window_start"))
-    return metrics.join(F.broadcast(latest), "window_start", "left_semi").select(*metrics.columns)
+    # Both branches carry the same NULL filter, so Spark computes the metrics once and
+    # reuses that exchange for the maximum.
+    dated = metrics.where(F.col("window_start").isNotNull())
+    latest = dated.agg(F.max("window_start").alias("window_start"))
+    return dated.join(F.broadcast(latest), "window_start", "left_semi").select(*metrics.columns)
 
 
 def latest_per_symbol(metrics: DataFrame) -> DataFrame:
