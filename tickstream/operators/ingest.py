@@ -268,3 +268,30 @@ FROM (
 ) v JOIN watchlist w ON w.symbol = v.symbol
 WHERE rn2 = 1
 """
+
+# Replay of the minute poller over 2025-06-06 and 2025-06-07 for watched symbols.
+TICK_REPLAY_INGEST_SQL = _VERSIONS_SQL + """
+, p AS (SELECT range AS poll_time FROM range(TIMESTAMPTZ '2025-06-06 00:00:00+00', TIMESTAMPTZ '2025-06-08 00:00:00+00', INTERVAL 1 MINUTE)),
+s AS (
+  SELECT * FROM (
+    SELECT v.*, w.tz, p.poll_time,
+           row_number() OVER (PARTITION BY v.symbol, p.poll_time ORDER BY v.bar_start DESC) AS rn2
+    FROM p JOIN v ON v.bar_start <= p.poll_time AND v.bar_start > p.poll_time - INTERVAL 7 DAY
+    JOIN watchlist w ON w.symbol = v.symbol
+  ) WHERE rn2 = 1
+)
+SELECT replace(symbol, '^', '') AS ticker, poll_time AS stream_time,
+       strftime(bar_start AT TIME ZONE tz, '%Y-%m-%d %H:%M:%S') ||
+         CASE WHEN (bar_start AT TIME ZONE tz) >= (bar_start AT TIME ZONE 'UTC') THEN '+' ELSE '-' END ||
+         lpad(CAST(abs(date_diff('minute', bar_start AT TIME ZONE 'UTC', bar_start AT TIME ZONE tz)) // 60 AS VARCHAR), 2, '0') || ':' ||
+         lpad(CAST(abs(date_diff('minute', bar_start AT TIME ZONE 'UTC', bar_start AT TIME ZONE tz)) % 60 AS VARCHAR), 2, '0') AS bar_start,
+       CASE WHEN isnan(open_price) THEN NULL ELSE open_price END AS open_price,
+       CASE WHEN isnan(high_price) THEN NULL ELSE high_price END AS high_price,
+       CASE WHEN isnan(low_price) THEN NULL ELSE low_price END AS low_price,
+       CASE WHEN isnan(close_price) THEN NULL ELSE close_price END AS close_price,
+       volume,
+       CASE WHEN isnan(dividends) THEN NULL ELSE dividends END AS dividends,
+       CASE WHEN isnan(stock_splits) THEN NULL ELSE stock_splits END AS stock_splits
+FROM s
+"""
+FEED_UNION_SQL = "SELECT * FROM ticks UNION ALL (" + TICK_REPLAY_INGEST_SQL + ")"
