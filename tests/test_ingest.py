@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from helpers import at, bars, rows_by, ticks
 from tickstream.functions.times import local_offset_text, parse_offset_time
 from tickstream.operators import ingest as I
@@ -92,3 +94,20 @@ def test_latest_tick_ignores_landing_order(spark):
     t = ticks(spark, [("A", at(10, 5), 2.0), ("A", at(10, 0), 1.0), ("A", None, 9.0)])
     r = I.latest_tick(t).collect()
     assert len(r) == 1 and r[0]["close_price"] == 2.0
+
+
+def test_local_wall_clock_to_instant(spark):
+    from tickstream.functions.times import COMPACT_LABEL, local_to_instant, wall_clock_text
+
+    from tickstream.session import sql_conf
+
+    df = spark.createDataFrame([("2025-06-06 09:31:00.250",), ("2025-01-06 09:31:00",)], "s string")
+    for session_zone in ("UTC", "Asia/Kolkata"):
+        with sql_conf(spark, {"spark.sql.session.timeZone": session_zone}):
+            out = df.select(
+                F.unix_micros(local_to_instant(df["s"].cast("timestamp_ntz"), "America/New_York")).alias("us")
+            ).collect()
+        assert out[0]["us"] == int(datetime(2025, 6, 6, 13, 31, 0, 250000, tzinfo=timezone.utc).timestamp() * 1e6)
+        assert out[1]["us"] == int(datetime(2025, 1, 6, 14, 31, tzinfo=timezone.utc).timestamp() * 1e6)
+    label = spark.createDataFrame([(datetime(2025, 6, 6, 13, 31, 5, tzinfo=timezone.utc),)], "t timestamp")
+    assert label.select(wall_clock_text("t", "UTC", COMPACT_LABEL)).collect()[0][0] == "20250606_133105"

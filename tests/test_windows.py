@@ -134,3 +134,20 @@ def test_clean_ticks_merges_carets_and_repeats(spark):
     assert cleaned.count() == 2
     got = rows_by(W.window_metrics(cleaned), "ticker", "window_start")
     assert {k[0] for k in got} == {"A"}
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from tickstream.operators.views import heatmap_cells
+    from tickstream.session import sql_conf
+
+    df = ticks(spark, [("A", at(10, m, 30), 1.0 + m) for m in range(8)])
+
+    def snapshot():
+        cells = heatmap_cells(W.window_metrics(df)).select(F.unix_micros("window_start").alias("us"), "time_label", "avg_price")
+        return sorted(tuple(r) for r in cells.collect())
+
+    utc = snapshot()
+    with sql_conf(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        assert snapshot() == utc

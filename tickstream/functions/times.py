@@ -12,6 +12,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text labels of instants: to the second, to the minute, and compact (for file names).
+SECOND_LABEL = "yyyy-MM-dd HH:mm:ss"
+MINUTE_LABEL = "yyyy-MM-dd HH:mm"
+COMPACT_LABEL = "yyyyMMdd_HHmmss"
+
 # Local bar time with its UTC offset, e.g. '2025-06-06 09:31:00-04:00'.
 OFFSET_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
 OFFSET_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
@@ -80,3 +85,15 @@ def parse_offset_time(text: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, keeping microseconds."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
+
+
+def local_to_instant(local: Column | str, zone: str | Column) -> Column:
+    """A naive wall-clock time (``timestamp_ntz``) read in ``zone``, as a UTC instant.
+
+    Wall-clock readings are converted from their own zone instead of being labelled UTC
+    as they are; daylight-saving gaps and overlaps follow Spark's zone rules.
+    """
+    t = _col(local).cast("timestamp_ntz")
+    z = F.lit(zone) if isinstance(zone, str) else zone
+    seconds = F.date_format(t, "ss.SSSSSS").cast("decimal(8,6)")
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), seconds, z)

@@ -14,7 +14,7 @@ tick stamped with the poll instant. Here that loop is a Spark job over the bar t
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,10 +120,12 @@ def replay_ticks(
 
 
 def poll_once(
-    bars: DataFrame, watchlist: DataFrame, poll_time: datetime, lookback: timedelta = timedelta(days=7)
+    bars: DataFrame, watchlist: DataFrame, poll_time: datetime | None = None, lookback: timedelta = timedelta(days=7)
 ) -> tuple[DataFrame, DataFrame]:
-    """One poll at ``poll_time``: the ticks, and the watchlist symbols skipped for lack of
-    a bar in ``(poll_time - lookback, poll_time]``."""
+    """One poll at ``poll_time`` (now, by the poller's clock, when not given): the ticks,
+    and the watchlist symbols skipped for lack of a bar in ``(poll_time - lookback, poll_time]``."""
+    if poll_time is None:
+        poll_time = datetime.now(timezone.utc)
     window = bars.where(
         (F.col("bar_start") <= instant(poll_time)) & (F.col("bar_start") > instant(poll_time - lookback))
     )
