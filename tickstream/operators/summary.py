@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.prices import direction, nan_to_null, zero_if_missing
+from tickstream.operators.windows import HOURLY_PROFILE, metrics_cte_sql
 from tickstream.operators.windows import METRICS_VIEW_SQL as _MM
 from tickstream.schemas import METRICS_COLUMNS, SUMMARY_COLUMNS, SUMMARY_HISTORY_COLUMNS
 
@@ -227,3 +228,16 @@ SELECT ticker, count(*) AS windows, count(*) FILTER (WHERE volatility_alert = 1)
        count(*) FILTER (WHERE direction = 'up') AS ups, count(*) FILTER (WHERE direction = 'down') AS downs
 FROM hist GROUP BY ticker
 """
+
+# The same summary over the hourly profile (5-hour windows sliding by 1 hour).
+MARKET_SUMMARY_HOURLY_SQL = MARKET_SUMMARY_SQL.replace(
+    _MM,
+    metrics_cte_sql(HOURLY_PROFILE)
+    + """, mm AS (
+  SELECT to_timestamp(ws // 1000000) AS window_start,
+         to_timestamp((ws + 18000000000) // 1000000) AS window_end,
+         ticker, avg_price, price_volatility, price_pct_change
+  FROM m
+)
+""",
+)
