@@ -20,13 +20,24 @@ from pyspark.sql import types as T
 
 from tickstream.schemas import METRICS_COLUMNS, METRICS_SCHEMA
 from tickstream.session import PARQUET_WRITE_CONF, checkpoint_root, sql_conf
-from tickstream.sources.landing import read_partitioned
+from tickstream.sources.landing import MAX_RECORDS_PER_FILE, read_partitioned
 
 
 def write_metrics(metrics: DataFrame, root: str, mode: str = "append") -> None:
-    """Write metrics partitioned by ticker (batch form of the streaming sink)."""
+    """Write metrics partitioned by ticker (batch form of the streaming sink).
+
+    Rows are routed to one writer per ticker (bounded by the ticker's windows, so without
+    skew), giving few files per folder; ``maxRecordsPerFile`` caps their size.
+    """
     with sql_conf(metrics.sparkSession, PARQUET_WRITE_CONF):
-        metrics.select(*METRICS_COLUMNS).write.mode(mode).partitionBy("ticker").parquet(root)
+        (
+            metrics.select(*METRICS_COLUMNS)
+            .repartition("ticker")
+            .write.mode(mode)
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy("ticker")
+            .parquet(root)
+        )
 
 
 def read_metrics(spark: SparkSession, root: str) -> DataFrame:
