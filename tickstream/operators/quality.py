@@ -5,7 +5,9 @@ time order. Ordering all of one symbol's rows in one task would put a hot symbol
 may hold a third of all ticks, on a single executor. Instead rows are ordered within
 (symbol, time bucket) partitions, and each bucket's boundary is stitched to the previous
 non-empty bucket through a per-bucket summary, whose size is bounded by the time span
-rather than by the row count.
+rather than by the row count. The per-row tables the stale-run job reads several times
+(distinct pairs, flagged pairs) are written once to the session's checkpoint folder with
+``checkpoint()``, which also cuts the lineage back to the scan.
 """
 
 from __future__ import annotations
@@ -17,6 +19,14 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.times import floor_time, parse_offset_time, seconds_between
 from tickstream.schemas import BAR_COLUMNS, TICK_COLUMNS
+from tickstream.session import checkpoint_root
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 DEFAULT_BUCKET = timedelta(hours=1)
 
@@ -149,7 +159,7 @@ def stale_bar_runs(ticks: DataFrame, bucket: timedelta = DEFAULT_BUCKET) -> Data
     its predecessor saw another bar; each pair belongs to the latest run start at or
     before it. Both steps are carried across bucket boundaries by per-bucket summaries.
     """
-    pairs = (
+    pairs = _materialized(
         ticks.where(F.col("stream_time").isNotNull() & F.col("bar_start").isNotNull())
         .select("ticker", "stream_time", "bar_start")
         .distinct()
@@ -166,8 +176,10 @@ def stale_bar_runs(ticks: DataFrame, bucket: timedelta = DEFAULT_BUCKET) -> Data
         "_is_start", prev_bar.isNull() | (prev_bar != F.col("bar_start"))
     )
     start_key = F.when(F.col("_is_start"), key)
-    flagged = flagged.withColumn(
-        "_run_in", F.last(start_key, ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    flagged = _materialized(
+        flagged.withColumn(
+            "_run_in", F.last(start_key, ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+        )
     )
     last_start = flagged.groupBy("ticker", "_b").agg(F.max(start_key).alias("_last_start"))
     carried_start = last_start.select(
