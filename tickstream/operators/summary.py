@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.prices import direction, nan_to_null, zero_if_missing
 from tickstream.operators.windows import HOURLY_PROFILE, metrics_cte_sql
 from tickstream.operators.windows import METRICS_VIEW_SQL as _MM
-from tickstream.schemas import METRICS_COLUMNS, SUMMARY_COLUMNS, SUMMARY_HISTORY_COLUMNS
+from tickstream.schemas import SUMMARY_COLUMNS, SUMMARY_HISTORY_COLUMNS
 
 ALERT_QUANTILE = 0.9
 
@@ -147,22 +147,6 @@ def approx_volatility_threshold(
     )
 
 
-__all__ = [
-    "METRICS_COLUMNS",
-    "alert_counts",
-    "alert_events",
-    "approx_volatility_threshold",
-    "direction_flags",
-    "latest_per_symbol",
-    "latest_window",
-    "market_summary",
-    "movers_ranking",
-    "summary_history",
-    "top_movers_per_window",
-    "volatility_alerts",
-    "volatility_threshold",
-]
-
 # DuckDB statements of the summary family over view ``ticks``, built on the metrics
 # relation ``mm``: the per-window quantile is ``quantile_cont`` (linear interpolation).
 

@@ -105,5 +105,3 @@ def upsert_metrics(metrics: DataFrame, root: str) -> None:
     """Refresh stored metrics: rows replaced by (ticker, window_start)."""
     upsert(metrics, root, METRICS_SCHEMA, ["ticker", "window_start"], "ticker")
 
-
-__all__ = ["METRICS_COLUMNS", "read_metrics", "read_metrics_or_empty", "upsert", "upsert_metrics", "write_metrics"]
