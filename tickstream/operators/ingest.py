@@ -217,7 +217,7 @@ ASOF_SNAPSHOT_SQL = _VERSIONS_SQL + """
 SELECT symbol, poll_time, bar_start, open_price, high_price, low_price, close_price, volume FROM (
   SELECT v.*, p.poll_time,
          row_number() OVER (PARTITION BY v.symbol, p.poll_time ORDER BY v.bar_start DESC) AS rn
-  FROM p JOIN v ON v.bar_start <= p.poll_time AND v.bar_start > p.poll_time - INTERVAL 7 DAY
+  FROM p JOIN v ON v.bar_start <= p.poll_time AND v.bar_start > p.poll_time - INTERVAL 168 HOUR
 ) WHERE rn = 1
 """
 WATCHLIST_FILTER_SQL = "SELECT * FROM bars WHERE symbol IN (SELECT symbol FROM watchlist)"
@@ -278,7 +278,7 @@ s AS (
   SELECT * FROM (
     SELECT v.*, w.tz, p.poll_time,
            row_number() OVER (PARTITION BY v.symbol, p.poll_time ORDER BY v.bar_start DESC) AS rn2
-    FROM p JOIN v ON v.bar_start <= p.poll_time AND v.bar_start > p.poll_time - INTERVAL 7 DAY
+    FROM p JOIN v ON v.bar_start <= p.poll_time AND v.bar_start > p.poll_time - INTERVAL 168 HOUR
     JOIN watchlist w ON w.symbol = v.symbol
   ) WHERE rn2 = 1
 )
