@@ -151,3 +151,11 @@ def test_results_do_not_depend_on_session_zone(spark):
     utc = snapshot()
     with sql_conf(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         assert snapshot() == utc
+
+
+def test_null_ticker_is_its_own_group(spark):
+    df = ticks(spark, [(None, at(10, 0, 30), 1.0), (None, at(10, 1, 30), 3.0), ("A", at(10, 0, 30), 5.0)])
+    fused = rows_by(W.window_metrics(df), "ticker", "window_start")
+    joined = rows_by(W.previous_window_step(W.window_stats(df).drop("tick_count")), "ticker", "window_start")
+    assert fused.keys() == joined.keys()
+    assert {k[0] for k in fused} == {None, "A"}

@@ -160,7 +160,7 @@ def previous_window_step(stats: DataFrame, profile: WindowProfile = DEFAULT_PROF
     ).alias("prev")
     joined = cur.join(
         prev,
-        (F.col("cur.ticker") == F.col("prev.ticker")) & (F.col("cur.window_start") == F.col("prev._next_start")),
+        F.col("cur.ticker").eqNullSafe(F.col("prev.ticker")) & (F.col("cur.window_start") == F.col("prev._next_start")),
         "inner",
     )
     return joined.select(
@@ -201,7 +201,7 @@ WITH t AS (
 ), m AS (
   SELECT c.ws, c.ticker, c.avg_price, c.price_volatility,
          (c.avg_price - p.avg_price) / nullif(p.avg_price, 0) * 100 AS price_pct_change
-  FROM g c JOIN g p ON c.ticker = p.ticker AND p.ws = c.ws - {slide_us}
+  FROM g c JOIN g p ON c.ticker IS NOT DISTINCT FROM p.ticker AND p.ws = c.ws - {slide_us}
 )
 """
 
