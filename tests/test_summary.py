@@ -102,3 +102,13 @@ def test_latest_window_fast_path_equals_general(spark, data_root):
         for k in fast:
             assert fast[k]["window_start"] == general[k]["window_start"]
             assert close(fast[k]["avg_price"], general[k]["avg_price"])
+
+
+def test_metrics_for_long_symbol_lists(spark):
+    from tickstream.operators.views import MAX_IN_LIST, metrics_for_symbols
+
+    m = metrics(spark, CASE)
+    short = {r["ticker"] for r in metrics_for_symbols(m, ["DJI", "FTSE", "nope"]).collect()}
+    long_list = ["DJI", "FTSE"] + [f"X{i}" for i in range(MAX_IN_LIST + 5)]
+    long = {r["ticker"] for r in metrics_for_symbols(m, long_list).collect()}
+    assert short == long == {"DJI", "FTSE"}
