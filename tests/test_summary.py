@@ -112,3 +112,16 @@ def test_metrics_for_long_symbol_lists(spark):
     long_list = ["DJI", "FTSE"] + [f"X{i}" for i in range(MAX_IN_LIST + 5)]
     long = {r["ticker"] for r in metrics_for_symbols(m, long_list).collect()}
     assert short == long == {"DJI", "FTSE"}
+
+
+def test_matrix_width_is_checked(spark):
+    import pytest
+
+    from tickstream.operators.views import heatmap_matrix, metric_matrix
+
+    m = metrics(spark, CASE)
+    assert metric_matrix(m, "avg_price").count() == 2
+    with pytest.raises(ValueError):
+        metric_matrix(m, "avg_price", max_columns=3)
+    with pytest.raises(ValueError):
+        heatmap_matrix(m, max_columns=1)
