@@ -83,6 +83,6 @@ def test_summary_history_matches_definition(spark, rows):
         r = hist[(sym, start)]
         th = quantile(by_window[start], 0.9)
         assert close(r["threshold"], th, 1e-7)
-        assert r["volatility_alert"] == (1 if vol > th and not close(vol, th, 1e-12) else 0)
+        assert r["volatility_alert"] == (1 if vol > th + 1e-12 * abs(th) else 0)
         expected_dir = None if pct is None else ("up" if pct > 0 else "down" if pct < 0 else "flat")
         assert r["direction"] == expected_dir

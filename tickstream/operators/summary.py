@@ -19,6 +19,15 @@ from tickstream.operators.windows import METRICS_VIEW_SQL as _MM
 from tickstream.schemas import SUMMARY_COLUMNS, SUMMARY_HISTORY_COLUMNS
 
 ALERT_QUANTILE = 0.9
+# Volatilities within this relative distance of the threshold count as equal to it: such
+# differences come from the order of floating-point sums, not from prices, and would
+# otherwise break ties at the threshold arbitrarily.
+ALERT_RTOL = 1e-12
+
+
+def above_threshold(vol, threshold):
+    """Strictly above the threshold, equal values (up to rounding noise) excluded."""
+    return vol > threshold + F.lit(ALERT_RTOL) * F.abs(threshold)
 
 
 def latest_window(metrics: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def summary_history(metrics: DataFrame, quantile: float = ALERT_QUANTILE) -> Dat
     )
     return scored.select(
         *SUMMARY_HISTORY_COLUMNS[:6],
-        (F.col("price_volatility") > F.col("threshold")).cast("int").alias("volatility_alert"),
+        above_threshold(F.col("price_volatility"), F.col("threshold")).cast("int").alias("volatility_alert"),
         direction("price_pct_change").alias("direction"),
     )
 
@@ -158,7 +167,7 @@ _HISTORY_CTE = _MM + """, s AS (
   SELECT s.*, quantile_cont(price_volatility, 0.9) OVER (PARTITION BY window_start) AS threshold FROM s
 ), hist AS (
   SELECT ticker, window_start, avg_price, price_pct_change, price_volatility, threshold,
-         CAST(price_volatility > threshold AS INTEGER) AS volatility_alert,
+         CAST(price_volatility > threshold + 1e-12 * abs(threshold) AS INTEGER) AS volatility_alert,
          CASE WHEN price_pct_change > 0 THEN 'up' WHEN price_pct_change < 0 THEN 'down'
               WHEN price_pct_change = 0 THEN 'flat' END AS direction
   FROM h
@@ -178,7 +187,7 @@ MARKET_SUMMARY_SQL = _MM + """, s AS (
   FROM mm WHERE window_start = (SELECT max(window_start) FROM mm)
 ), h AS (SELECT s.*, quantile_cont(price_volatility, 0.9) OVER () AS threshold FROM s)
 SELECT ticker, window_start, avg_price, price_pct_change, price_volatility,
-       CAST(price_volatility > threshold AS INTEGER) AS volatility_alert,
+       CAST(price_volatility > threshold + 1e-12 * abs(threshold) AS INTEGER) AS volatility_alert,
        CASE WHEN price_pct_change > 0 THEN 'up' WHEN price_pct_change < 0 THEN 'down'
             WHEN price_pct_change = 0 THEN 'flat' END AS direction
 FROM h ORDER BY price_pct_change DESC NULLS LAST, ticker
