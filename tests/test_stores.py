@@ -57,3 +57,17 @@ def test_bar_merge_never_takes_an_older_fetch(spark, tmp_store):
     got = rows_by(read_bar_store(spark, tmp_store + "/b"), "symbol", "bar_start")
     assert len(got) == 3
     assert got[("A", at(10, 0).replace(tzinfo=None))]["close_price"] == 2.0
+
+
+def test_spread_only_for_small_scans(spark, tmp_store):
+    from tickstream.sources.tables import read_ticks
+
+    df = odd_ticks(spark)
+    cores = spark.sparkContext.defaultParallelism
+    df.coalesce(1).write.parquet(tmp_store + "/one/ticks.parquet")
+    df.repartition(cores * 2).write.parquet(tmp_store + "/many/ticks.parquet")
+    small = read_ticks(spark, tmp_store + "/one")
+    large = read_ticks(spark, tmp_store + "/many")
+    assert "Exchange" in small._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in large._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
