@@ -8,14 +8,14 @@ probabilities (temperature) and the confidence below which a text is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.corpus import bounded_sample, code_points, held_out, read_corpus_table, text_slices
@@ -147,37 +147,31 @@ def fit_language_model(
     return LanguageModel(languages, logits.astype(np.float32), bias, float(temperature), float(min_score))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns with ``lang_pred``, ``score`` and ``accepted`` for every row's ``text``.
+def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
+    """A function of a text column: struct of ``lang_pred``, ``score`` and ``accepted``.
 
     A NULL text or one without a letter is ``und`` with score 0 and is not accepted. Equal
     texts get equal answers; texts are read whole whatever their length.
     """
-    ship_package(docs.sparkSession)
-    broadcast = docs.sparkSession.sparkContext.broadcast(model)
+    ship_package(spark)
+    broadcast = spark.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double, accepted boolean")
+    def predict(text: pd.Series) -> pd.DataFrame:
         m = broadcast.value
-        for pdf in batches:
-            names = np.full(len(pdf), UNKNOWN, dtype=object)
-            score = np.zeros(len(pdf))
-            for start, texts in text_slices(pdf["text"].tolist()) if m.languages else ():
-                grams, sizes = subword_buckets(texts)
-                there = np.flatnonzero(sizes)
-                if not len(there):
-                    continue
+        names, score = np.full(len(text), UNKNOWN, dtype=object), np.zeros(len(text))
+        for start, texts in text_slices(text.tolist()) if m.languages else ():
+            grams, sizes = subword_buckets(texts)
+            there = np.flatnonzero(sizes)
+            if len(there):
                 begins = np.concatenate([[0], np.cumsum(sizes[there])[:-1]])
                 sums = np.stack([np.add.reduceat(col[grams], begins, dtype=float) for col in m.logits.T], axis=1)
                 chances = _softmax((sums / sizes[there, None] + m.bias) / m.temperature)
                 names[start + there] = np.array(m.languages, dtype=object)[chances.argmax(axis=1)]
                 score[start + there] = chances.max(axis=1)
-            out = pdf[list(keep)].copy()
-            out["lang_pred"], out["score"] = names, score
-            out["accepted"] = (names != UNKNOWN) & (score >= m.min_score)
-            yield out
+        return pd.DataFrame({"lang_pred": names, "score": score, "accepted": (names != UNKNOWN) & (score >= m.min_score)})
 
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
-    return docs.select(*keep, "text").mapInPandas(predict, schema)
+    return predict
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +181,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     read for a prediction.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = fit_language_model(docs.where(~held_out()).select("text", F.col("lang").alias("label")))
-    found = identify_language(docs.select("doc_id", "text"), model, keep=("doc_id",))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+    language = language_of(spark, fit_language_model(docs.where(~held_out()).select("text", F.col("lang").alias("label"))))
+    found = docs.select("doc_id", held_out().alias("held_out"), language(F.col("text")).alias("language"))
+    return found.select("doc_id", "held_out", "language.*")
