@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 
-from helpers import at, rows_by
+from helpers import at, rows_by, ticks
 from tickstream.operators import quality as Q
 from tickstream.schemas import TICK_SCHEMA
 
@@ -28,7 +28,7 @@ def sample(seed=5, n=400):
 def test_poll_gaps_brute_force(spark):
     rows = sample()
     df = tick_rows(spark, rows)
-    got = {(r["ticker"], r["gap_start"], r["gap_end"]) for r in Q.poll_gaps(df, timedelta(minutes=2), timedelta(minutes=17)).collect()}
+    got = {(r["ticker"], r["gap_start"], r["gap_end"]) for r in Q.poll_gaps(df, timedelta(minutes=2)).collect()}
     want = set()
     for sym in {r[0] for r in rows}:
         times = sorted({r[1] for r in rows if r[0] == sym})
@@ -79,3 +79,11 @@ def test_bar_times_and_lag(spark):
     rows = [("A", at(13, 31, 30), "2024-01-02 09:31:00-04:00", 1.0), ("A", at(13, 31), "junk", 1.0)]
     out = Q.tick_bar_times(tick_rows(spark, rows)).collect()
     assert out[0]["lag_seconds"] == 30.0 and out[1]["bar_time"] is None and out[1]["lag_seconds"] is None
+
+
+def test_poll_latency_report(spark):
+    # The helper's bar times name midnight, so a poll at 10:00:30 sees a bar of ten hours.
+    df = ticks(spark, [("A", at(10, 0, 30), 1.0), ("A", at(10, 1, 30), 1.0), ("B", at(11, 0, 0), 1.0)])
+    got = {r["ticker"]: r for r in Q.poll_latency_report(df).collect()}
+    assert (got["A"]["ticks"], got["A"]["min_lag"], got["A"]["max_lag"], got["A"]["avg_lag"]) == (2, 36030.0, 36090.0, 36060.0)
+    assert got["B"]["p50_lag"] == got["B"]["p90_lag"] == 39600.0

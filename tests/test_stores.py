@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from helpers import at, bars, rows_by
 from tickstream.operators.windows import window_metrics
 from tickstream.plans.stores import merge_bars, read_bar_store
@@ -59,15 +61,9 @@ def test_bar_merge_never_takes_an_older_fetch(spark, tmp_store):
     assert got[("A", at(10, 0).replace(tzinfo=None))]["close_price"] == 2.0
 
 
-def test_spread_only_for_small_scans(spark, tmp_store):
-    from tickstream.sources.tables import read_ticks
-
-    df = odd_ticks(spark)
-    cores = spark.sparkContext.defaultParallelism
-    df.coalesce(1).write.parquet(tmp_store + "/one/ticks.parquet")
-    df.repartition(cores * 2).write.parquet(tmp_store + "/many/ticks.parquet")
-    small = read_ticks(spark, tmp_store + "/one")
-    large = read_ticks(spark, tmp_store + "/many")
-    assert "Exchange" in small._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in large._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
+def test_both_layouts_are_read_together(spark, tmp_store):
+    rows = odd_ticks(spark).where("ticker is not null")
+    land_ticks(rows, tmp_store + "/mixed")
+    rows.withColumn("folder", F.col("ticker")).write.mode("append").partitionBy("folder").parquet(tmp_store + "/mixed")
+    got = read_landed_ticks(spark, tmp_store + "/mixed")
+    assert sorted(map(repr, got.collect())) == sorted(2 * [repr(r) for r in rows.collect()])

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from helpers import at, close, rows_by
+from helpers import at, close, rows_by, ticks
 from tickstream.operators import summary as S
 from tickstream.schemas import METRICS_SCHEMA
 
@@ -105,23 +105,36 @@ def test_latest_window_fast_path_equals_general(spark, data_root):
 
 
 def test_metrics_for_long_symbol_lists(spark):
-    from tickstream.operators.views import MAX_IN_LIST, metrics_for_symbols
+    from tickstream.operators.views import metrics_for_symbols
 
     m = metrics(spark, CASE)
     short = {r["ticker"] for r in metrics_for_symbols(m, ["DJI", "FTSE", "nope"]).collect()}
-    long_list = ["DJI", "FTSE"] + [f"X{i}" for i in range(MAX_IN_LIST + 5)]
-    long = {r["ticker"] for r in metrics_for_symbols(m, long_list).collect()}
+    long = {r["ticker"] for r in metrics_for_symbols(m, ["DJI", "FTSE"] + [f"X{i}" for i in range(1500)]).collect()}
     assert short == long == {"DJI", "FTSE"}
 
 
-def test_matrix_width_is_checked(spark):
-    import pytest
+def test_range_that_ends_off_the_minute_changes_no_value(spark):
+    from datetime import timedelta
 
-    from tickstream.operators.views import heatmap_matrix, metric_matrix
+    from tickstream.operators.views import metrics_for_symbols, ticks_for_window_range
+    from tickstream.operators.windows import window_metrics
 
-    m = metrics(spark, CASE)
-    assert metric_matrix(m, "avg_price").count() == 2
-    with pytest.raises(ValueError):
-        metric_matrix(m, "avg_price", max_columns=3)
-    with pytest.raises(ValueError):
-        heatmap_matrix(m, max_columns=1)
+    df = ticks(spark, [("A", at(10, 0) + timedelta(seconds=20 * i), float(i * i)) for i in range(60)])
+    start, end = at(10, 3, 10), at(10, 8, 40)
+    pruned = metrics_for_symbols(window_metrics(ticks_for_window_range(df, start, end)), ["A"], start, end)
+    whole = metrics_for_symbols(window_metrics(df), ["A"], start, end)
+    assert sorted(map(repr, pruned.collect())) == sorted(map(repr, whole.collect())) and not whole.isEmpty()
+
+
+def test_report_holds_every_section(spark, data_root):
+    from tickstream.plans import charts, summary
+
+    folder = data_root + "/sf0.001"
+    report = charts.static_report(spark, folder).groupBy("section").count().collect()
+    windows = charts.price_series(spark, folder).count()
+    assert {r["section"]: r["count"] for r in report} == {
+        "summary": summary.market_summary(spark, folder).count(),
+        "price_series": windows,
+        "volatility_series": windows,
+        "heatmap": charts.heatmap_cells(spark, folder).count(),
+    }

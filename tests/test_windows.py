@@ -159,3 +159,10 @@ def test_null_ticker_is_its_own_group(spark):
     joined = rows_by(W.previous_window_step(W.window_stats(df).drop("tick_count")), "ticker", "window_start")
     assert fused.keys() == joined.keys()
     assert {k[0] for k in fused} == {None, "A"}
+
+
+@pytest.mark.parametrize("scale", [1e-20, 1e-6, 1.0, 1e20])
+def test_prices_of_any_size(spark, scale):
+    df = ticks(spark, [("A", at(10, m, 30), scale * (m + 1)) for m in range(8)])
+    for r in W.window_metrics(df).where("window_start = timestamp'2024-01-02 10:01:00'").collect():
+        assert close(r["avg_price"] / scale, 4.0) and close(r["price_pct_change"], 100 / 3)

@@ -47,14 +47,17 @@ def clip_abs(c: Column | str, limit: float = 10.0) -> Column:
 
 # Prices are summed as exact decimals: the sum no longer depends on the order in which
 # partial aggregates meet, so equal sets of prices always give bit-identical means and a
-# closed market's change is exactly 0. 16 decimal places keep every double price of
-# ordinary magnitude; 22 integer digits bound the sum.
+# closed market's change is exactly 0. 16 decimal places and 22 integer digits hold prices
+# of ordinary size; groups whose largest price lies outside this range use a plain mean.
 EXACT_PRICE_TYPE = "decimal(38,16)"
+EXACT_PRICE_RANGE = (1e-4, 1e15)
 
 
 def exact_mean(c: Column | str) -> Column:
     """Order-independent mean of a price column (NULLs ignored), as a double."""
-    return F.avg(_col(c).try_cast(EXACT_PRICE_TYPE)).cast("double")
+    v = _col(c)
+    exact = F.try_avg(v.try_cast(EXACT_PRICE_TYPE)).cast("double")
+    return F.when(F.max(F.abs(v)).between(*EXACT_PRICE_RANGE), F.coalesce(exact, F.avg(v))).otherwise(F.avg(v))
 
 
 def sample_std(c: Column | str) -> Column:

@@ -74,6 +74,11 @@ def _polls_in_validity(
     )
 
 
+def _bars_in_reach(bars: DataFrame, start: datetime, end: datetime, lookback: timedelta) -> DataFrame:
+    """The bars that a poll in ``[start, end)`` can see; the scan skips all others."""
+    return bars.where((F.col("bar_start") > instant(start - lookback)) & (F.col("bar_start") < instant(end)))
+
+
 def asof_snapshot(
     bars: DataFrame,
     start: datetime,
@@ -83,7 +88,7 @@ def asof_snapshot(
 ) -> DataFrame:
     """For every poll instant in ``[start, end)`` and symbol, the newest bar version with
     ``poll - lookback < bar_start <= poll``; no row when there is none. Symbols stay raw."""
-    versions = latest_bar_versions(bars)
+    versions = latest_bar_versions(_bars_in_reach(bars, start, end, lookback))
     return _polls_in_validity(versions, start, end, every, lookback).select(*SNAPSHOT_COLUMNS)
 
 
@@ -102,7 +107,8 @@ def stamp_ticks(rows: DataFrame, time_col: str = "poll_time", tz_col: str = "tz"
 
 def _watched_versions(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Bar versions of watchlist symbols (exact match), with the venue's zone."""
-    return latest_bar_versions(bars).join(watchlist.select("symbol", "tz"), "symbol", "inner")
+    watched = bars.join(watchlist.select("symbol"), "symbol", "left_semi")
+    return latest_bar_versions(watched).join(watchlist.select("symbol", "tz"), "symbol", "inner")
 
 
 def replay_ticks(
@@ -115,7 +121,8 @@ def replay_ticks(
 ) -> DataFrame:
     """The minute poller replayed over history: one tick per poll instant and watched
     symbol that has a bar within the lookback. A closed market repeats its last bar."""
-    polled = _polls_in_validity(_watched_versions(bars, watchlist), start, end, every, lookback)
+    reach = _bars_in_reach(bars, start, end, lookback)
+    polled = _polls_in_validity(_watched_versions(reach, watchlist), start, end, every, lookback)
     return stamp_ticks(polled)
 
 

@@ -28,7 +28,7 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-DEFAULT_BUCKET = timedelta(hours=1)
+DEFAULT_BUCKET = timedelta(minutes=1)
 
 
 def _isnan(c: str):
@@ -129,29 +129,40 @@ def tick_bar_times(ticks: DataFrame) -> DataFrame:
     )
 
 
-def poll_gaps(ticks: DataFrame, threshold: timedelta = timedelta(minutes=2), bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
-    """Pauses longer than ``threshold`` between consecutive distinct poll instants per ticker."""
-    polls = (
+def poll_gaps(ticks: DataFrame, threshold: timedelta = timedelta(minutes=2)) -> DataFrame:
+    """Pauses longer than ``threshold`` between consecutive distinct poll instants per ticker.
+
+    A pause that long never fits into a time bucket of the same length, so the first and last
+    poll of each bucket say everything, and no ticker's polls are sorted.
+    """
+    buckets = (
         ticks.where(F.col("stream_time").isNotNull())
-        .select("ticker", "stream_time")
-        .distinct()
-        .withColumn("_b", floor_time("stream_time", bucket))
-    )
-    inside = polls.withColumn(
-        "gap_start", F.lag("stream_time").over(Window.partitionBy("ticker", "_b").orderBy("stream_time"))
-    ).select("ticker", "gap_start", F.col("stream_time").alias("gap_end"))
-    bounds = polls.groupBy("ticker", "_b").agg(F.min("stream_time").alias("_first"), F.max("stream_time").alias("_last"))
-    across = bounds.select(
-        "ticker",
-        F.lag("_last").over(Window.partitionBy("ticker").orderBy("_b")).alias("gap_start"),
-        F.col("_first").alias("gap_end"),
+        .groupBy("ticker", floor_time("stream_time", threshold).alias("_b"))
+        .agg(F.min("stream_time").alias("gap_end"), F.max("stream_time").alias("_last"))
     )
-    limit_s = threshold.total_seconds()
-    gaps = inside.unionByName(across).where(F.col("gap_start").isNotNull())
-    gaps = gaps.withColumn("_s", seconds_between("gap_start", "gap_end")).where(F.col("_s") > limit_s)
+    before = F.lag("_last").over(Window.partitionBy("ticker").orderBy("_b"))
+    gaps = buckets.select("ticker", before.alias("gap_start"), "gap_end").where(F.col("gap_start").isNotNull())
+    gaps = gaps.withColumn("_s", seconds_between("gap_start", "gap_end")).where(F.col("_s") > threshold.total_seconds())
     return gaps.select("ticker", "gap_start", "gap_end", (F.col("_s") / 60.0).alias("gap_minutes"))
 
 
+def poll_latency_report(ticks: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per ticker and UTC hour the distribution of the bar's age at the poll, in seconds.
+
+    Quantiles are approximate to ``1 / accuracy`` of the rank. Unreadable bar times are left out.
+    """
+    lag = F.col("lag_seconds")
+    ages = tick_bar_times(ticks).where(lag.isNotNull())
+    return ages.groupBy("ticker", floor_time("stream_time", timedelta(hours=1)).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.min(lag).alias("min_lag"),
+        F.avg(lag).alias("avg_lag"),
+        F.percentile_approx(lag, 0.5, accuracy).alias("p50_lag"),
+        F.percentile_approx(lag, 0.9, accuracy).alias("p90_lag"),
+        F.max(lag).alias("max_lag"),
+    )
+
+
 def stale_bar_runs(ticks: DataFrame, bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
     """Maximal runs of consecutive polls of one ticker that saw the same bar (2+ polls).
 

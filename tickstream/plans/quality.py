@@ -42,6 +42,11 @@ def poll_gaps(spark: SparkSession, data_dir: str, threshold: timedelta = timedel
     return quality.poll_gaps(read_ticks(spark, data_dir), threshold)
 
 
+def poll_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar age at poll time per symbol and hour: the provider's delay."""
+    return quality.poll_latency_report(read_ticks(spark, data_dir))
+
+
 def stale_bar_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of polls that kept seeing the same bar."""
     return quality.stale_bar_runs(read_ticks(spark, data_dir))

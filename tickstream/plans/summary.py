@@ -26,7 +26,7 @@ def latest_window_metrics(
     """
     if profile.slots < 2:
         return summary.latest_window(windows.window_metrics(read_ticks(spark, data_dir), profile))
-    raw = read_ticks(spark, data_dir, spread_small=False)
+    raw = read_ticks(spark, data_dir)
     newest = raw.agg(F.unix_micros(F.max("stream_time")).alias("us")).first()["us"]
     ticks = read_ticks(spark, data_dir)
     if newest is None:

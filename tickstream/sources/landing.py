@@ -10,13 +10,10 @@ Two folder layouts are read:
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstream.functions.times import floor_time
 from tickstream.schemas import TICK_COLUMNS, TICK_SCHEMA
 from tickstream.session import PARQUET_WRITE_CONF, sql_conf
 
@@ -28,17 +25,14 @@ def land_ticks(
     ticks: DataFrame,
     root: str,
     partition_col: str = "ticker",
-    spread: timedelta = timedelta(hours=1),
-    time_col: str = "stream_time",
 ) -> None:
     """Append ticks to ``root`` partitioned by symbol, timestamps in microseconds.
 
-    Rows are shuffled by (symbol, hour of ``time_col``) first: each task then writes few,
-    large files, and a symbol holding a third of all ticks is still spread over as many
-    tasks as it has hours.
+    Rows are gathered by symbol first, so that each task writes few, large files; Spark splits
+    the partition of a symbol that holds more than its share.
     """
     spark = ticks.sparkSession
-    out = ticks.select(*TICK_COLUMNS).repartition(F.col(partition_col), floor_time(time_col, spread))
+    out = ticks.select(*TICK_COLUMNS).hint("rebalance", partition_col)
     with sql_conf(spark, PARQUET_WRITE_CONF):
         (
             out.write.mode("append")
@@ -48,7 +42,7 @@ def land_ticks(
         )
 
 
-def _child_names(spark: SparkSession, root: str) -> list[str]:
+def child_names(spark: SparkSession, root: str) -> list[str]:
     """Names of the entries directly under ``root`` (file-system metadata only)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -58,25 +52,22 @@ def _child_names(spark: SparkSession, root: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(path)]
 
 
-def is_partitioned_layout(spark: SparkSession, root: str, partition_col: str = "ticker") -> bool:
-    """True when the root's visible folders are ``<partition_col>=<value>`` folders."""
-    names = [n for n in _child_names(spark, root) if not n.startswith(("_", "."))]
-    return bool(names) and all(n.startswith(partition_col + "=") for n in names)
-
-
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read a store partitioned by folders, partition values typed by ``schema``."""
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
 def read_landed_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """All ticks under a landing root, either layout, under the ten-column tick schema."""
-    if is_partitioned_layout(spark, root):
+    """All ticks under a landing root, of either layout or both, under the ten-column tick schema."""
+    names = [n for n in child_names(spark, root) if not n.startswith(("_", "."))]
+    by_symbol = [n for n in names if n.startswith("ticker=")]
+    if by_symbol and len(by_symbol) == len(names):
         return read_partitioned(spark, root, TICK_SCHEMA)
-    return (
-        spark.read.schema(TICK_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(root)
-        .select(*TICK_COLUMNS)
-    )
+    files = spark.read.schema(TICK_SCHEMA).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    plain = files.parquet(root)
+    if not by_symbol:
+        return plain.select(*TICK_COLUMNS)
+    # Files in ``ticker=`` folders hold no symbol; they are read by folder instead.
+    plain = plain.where(~F.col("_metadata.file_path").contains("/ticker=")).select(*TICK_COLUMNS)
+    partitioned = spark.read.schema(TICK_SCHEMA).option("basePath", root).parquet(f"{root}/ticker=*")
+    return plain.unionByName(partitioned.select(*TICK_COLUMNS))

@@ -78,7 +78,8 @@ def upsert(
     """
     spark = new_rows.sparkSession
     cols = schema.fieldNames()
-    incoming = new_rows.select(*cols)
+    checkpoint_root(spark)
+    incoming = new_rows.select(*cols).checkpoint(eager=True)  # read several times below
     stored = read_or_empty(spark, root, schema)
     touched = incoming.select(partition_col).distinct()
     stored = stored.join(touched, partition_col, "left_semi")
@@ -93,12 +94,11 @@ def upsert(
             .select(*keys, *[F.col("_v." + c).alias(c) for c in others])
             .select(*cols)
         )
-    checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
     conf = dict(PARQUET_WRITE_CONF)
     conf["spark.sql.sources.partitionOverwriteMode"] = "dynamic"
     with sql_conf(spark, conf):
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(root)
+        merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(root)
 
 
 def upsert_metrics(metrics: DataFrame, root: str) -> None:
