@@ -63,14 +63,20 @@ def fit_likelihood_ratios(strings: DataFrame) -> list[float]:
     rows = counted.groupBy("is_secret", "p.a", "p.b").count().collect()
     counts = {True: [0] * CODES**2, False: [0] * CODES**2}
     follows = {True: [0] * CODES, False: [0] * CODES}
+    single = {True: [0] * CODES, False: [0] * CODES}
     for is_secret, a, b, n in rows:
         counts[is_secret][a * CODES + b] += n
         follows[is_secret][a] += n
+        single[is_secret][b] += n
     if not (any(follows[True]) and any(follows[False])):
         return [0.0] * CODES**2
 
+    totals = {label: sum(n) for label, n in single.items()}
+
     def log_chance(label: bool, i: int) -> float:
-        return math.log((counts[label][i] + 0.5) / (follows[label][i // CODES] + 0.5 * 64))
+        # A pair that was hardly seen counts by how common its second character is.
+        alone = (single[label][i % CODES] + 0.5) / (totals[label] + 0.5 * CODES)
+        return math.log((counts[label][i] + 4 * alone) / (follows[label][i // CODES] + 4))
 
     return [round(log_chance(True, i) - log_chance(False, i), 3) for i in range(CODES**2)]
 
