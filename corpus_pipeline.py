@@ -25,7 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest ``doc_id``, of each group of near copies."""
+    """Keep one document, the one with the smallest ``doc_id``, of each group of near copies.
+
+    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+    """
     copies = join_similar(docs).where("class_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
@@ -37,9 +40,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Use each document as often as the mix of sources asks: not at all, once, or repeatedly."""
-    copies = mix_sources(with_tokens(docs)).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(copies, "doc_id").where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """Use each document as often as the mix of sources asks: not at all, once, or repeatedly.
+
+    Rows that share a ``doc_id``, or have none, are used equally often.
+    """
+    copies = mix_sources(with_tokens(docs)).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return mixed.select(*docs.columns)
 
 

@@ -50,6 +50,9 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == {("a", "x"): 10.0, ("a", "y"): 190.0, ("b", "x"): 100.0, ("b", None): 100.0}
     got = {(r["domain"], r["lang"]): r["budget"] for r in leaf_budgets(leaves, ["domain", "lang"], 2500.0, {}, 1).collect()}
     assert got == {("a", "x"): 10.0, ("a", "y"): 1000.0, ("b", "x"): 745.0, ("b", None): 745.0}
+    # A node that is left out holds back nothing: its family's budget goes to the others.
+    got = {(r["domain"], r["lang"]): r["budget"] for r in leaf_budgets(leaves, ["domain", "lang"], 1500.0, {("a", "y"): 0.0}, 1).collect()}
+    assert got == {("a", "x"): 10.0, ("b", "x"): 745.0, ("b", None): 745.0}
 
 
 def test_leaves_fill_their_budget_from_epochs(spark):

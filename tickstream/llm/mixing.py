@@ -46,13 +46,17 @@ def leaf_budgets(
     """``leaves`` (the levels and ``tokens``) with ``budget``: tokens each leaf may contribute.
 
     ``leaves`` has one row per leaf, so the windows below are as small as the tree. A leaf can
-    give its tokens ``max_epochs`` times.
+    give its tokens ``max_epochs`` times. Leaves under a node of weight 0 or less are left out.
     """
-    tree = leaves.withColumn("_share", F.lit(float(budget)))
+    # What can't be used must not count as room, or its ancestors would hold on to its budget.
+    usable = F.lit(True)
+    for depth in range(1, len(levels) + 1):
+        usable = usable & (_weight([F.col(c) for c in levels[:depth]], targets) > 0)
+    tree = leaves.where(usable).withColumn("_share", F.lit(float(budget)))
     for depth in range(1, len(levels) + 1):
         path, family = list(levels[:depth]), Window.partitionBy(*levels[: depth - 1], F.lit(0))
         nodes = tree.groupBy(*path).agg((F.sum("tokens") * max_epochs).cast("double").alias("room"), F.first("_share").alias("_share"))
-        nodes = nodes.withColumn("weight", _weight([F.col(c) for c in path], targets)).where("weight > 0")
+        nodes = nodes.withColumn("weight", _weight([F.col(c) for c in path], targets))
         # Children that fill up soonest come first; once one does not fill, neither do the rest.
         order = family.orderBy(F.col("room") / F.col("weight"), *path)
         before, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
@@ -111,6 +115,8 @@ def mix_sources(
         .groupBy(*levels)
         .agg(F.min(F.struct("_slice", (F.col("_until") - F.col("n")).alias("before"))).alias("_end"))
     )
+    # Written like the plan: Spark then knows that it is small, and the documents are not moved for the join.
+    ends = persist_table(ends, "mix-ends")
     cut = _beside(placed, ends, levels, "left")
     last = cut.where(F.col("_slice") == F.col("_end._slice"))
     within = F.sum("n_tokens").over(Window.partitionBy(*levels).orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
