@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from helpers import at, rows_by, ticks
 from tickstream.operators import quality as Q
+from tickstream.operators.curation import audit_ticks
 from tickstream.schemas import TICK_SCHEMA
 
 
@@ -87,3 +88,19 @@ def test_poll_latency_report(spark):
     got = {r["ticker"]: r for r in Q.poll_latency_report(df).collect()}
     assert (got["A"]["ticks"], got["A"]["min_lag"], got["A"]["max_lag"], got["A"]["avg_lag"]) == (2, 36030.0, 36090.0, 36060.0)
     assert got["B"]["p50_lag"] == got["B"]["p90_lag"] == 39600.0
+
+
+def test_audit_names_what_differs(spark):
+    def row(ticker, time, bar, price):
+        return (ticker, time, bar, price, price, price, price, 0, 0.0, 0.0)
+
+    bar, later = "2024-01-02 09:59:00+00:00", "2024-01-02 10:00:00+00:00"
+    replayed = [row("A", at(10, 0), bar, 1.0), row("A", at(10, 0), bar, 2.0), row("A", at(10, 1), later, None)]
+    landed = [
+        row("^A", at(10, 0, 5), "2024-01-02 04:59:00-05:00", 2.0),  # agrees with the second poll
+        row("A", at(10, 0, 9), bar, 3.0), row("A", at(10, 0, 9), bar, 3.0), row("A", at(10, 0, 50), later, 1.0),
+        row("A", at(10, 0, 55), "soon", 1.0), row("A", at(10, 1, 1), later, float("nan")), row("B", at(10, 1), bar, 1.0),
+    ]
+    got = rows_by(audit_ticks(spark.createDataFrame(landed, TICK_SCHEMA), spark.createDataFrame(replayed, TICK_SCHEMA)), "ticker")
+    counts = {k: tuple(r[c] for c in ("ticks", "unreplayed", "other_bar", "other_price")) for k, r in got.items()}
+    assert counts == {("A",): (5, 0, 2, 2), ("B",): (1, 1, 0, 0)}

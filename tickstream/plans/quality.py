@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickstream.operators import quality
+from tickstream.functions.times import floor_time
+from tickstream.operators import curation, ingest, quality
 from tickstream.sources.tables import read_bars, read_ticks, read_watchlist
 
 
@@ -55,3 +57,13 @@ def stale_bar_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_bar_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick's bar time as a UTC instant and its age at the poll."""
     return quality.tick_bar_times(read_ticks(spark, data_dir))
+
+
+def replay_vs_landed(spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(days=7)) -> DataFrame:
+    """Minutes whose landed ticks disagree with a replay of the poller over the provider's bars."""
+    ticks, minute = read_ticks(spark, data_dir), timedelta(minutes=1)
+    times = F.floor(F.unix_micros(floor_time("stream_time", minute)) / 1_000_000)
+    first, last = ticks.agg(F.min(times), F.max(times)).first()
+    start, end = (datetime.fromtimestamp(t or 0, timezone.utc) for t in (first, last))
+    replayed = ingest.replay_ticks(read_bars(spark, data_dir), read_watchlist(spark, data_dir), start, end + minute, minute, lookback)
+    return curation.audit_ticks(ticks, replayed)

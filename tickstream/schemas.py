@@ -95,3 +95,20 @@ SUMMARY_HISTORY_SCHEMA = T.StructType(
     ]
 )
 SUMMARY_HISTORY_COLUMNS = SUMMARY_HISTORY_SCHEMA.fieldNames()
+
+# Daily price record of a symbol, by local trading day.
+RECAP_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("session_date", T.DateType()),
+        T.StructField("exchange", T.StringType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("bars", T.LongType()),
+        T.StructField("open_price", T.DoubleType()),
+        T.StructField("high_price", T.DoubleType()),
+        T.StructField("low_price", T.DoubleType()),
+        T.StructField("close_price", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("pct_change", T.DoubleType()),
+    ]
+)
