@@ -32,6 +32,17 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r["l"]["score"] <= 1 for r in odd)
 
 
+def test_neighbours_do_not_change_a_text(spark):
+    rows = [(text, lang) for i, (lang, words) in enumerate(WORDS.items()) for text in sentences(words, 60, i)]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, label string"))
+    texts = [None, "the house", "", "the house", "12 !", "the house", "A", "the house", "5 x 3", "wasser", "the house"]
+    together = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    found = [r["l"] for r in together.select("id", language_of(spark, model)(F.col("text")).alias("l")).orderBy("id").collect()]
+    assert [(r["lang_pred"], r["score"]) for r in found[0:5:2]] == [("und", 0)] * 3
+    assert all(r["lang_pred"] in WORDS for r in found[6:9])
+    assert len({r["score"] for r, text in zip(found, texts) if text == "the house"}) == 1
+
+
 def test_nothing_to_learn_from_gives_no_language(spark):
     none = spark.createDataFrame([], "text string, label string")
     assert fit_language_model(none).languages == ()

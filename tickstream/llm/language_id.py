@@ -45,10 +45,12 @@ def _letters() -> np.ndarray:
 def subword_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed letter bigrams and trigrams of all texts, and how many belong to each text.
 
-    Letters are lower-cased; everything else is one word boundary, which n-grams include.
+    Letters are lower-cased; everything else is one word boundary, which n-grams include. A text
+    has a boundary of its own at either end, so its n-grams do not depend on its neighbours.
     """
     codes = [code_points(t.lower()) for t in texts]
-    chars = np.concatenate([x for c in codes for x in (c, np.zeros(2, "<u4"))]) if codes else np.zeros(0, "<u4")
+    edge = np.zeros(1, "<u4")
+    chars = np.concatenate([x for c in codes for x in (edge, c, edge)]) if codes else np.zeros(0, "<u4")
     owner_ends = np.cumsum([len(c) + 2 for c in codes])
     letter = _letters()[chars]
     chars = np.where(letter, chars, 0).astype(np.uint32)
@@ -58,7 +60,7 @@ def subword_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     pair = a * np.uint32(0x9E3779B1) ^ b * np.uint32(0x85EBCA77)
     triple = pair * np.uint32(0xC2B2AE3D) ^ c * np.uint32(0x27D4EB2F)
     shift = np.uint32(32 - BUCKETS.bit_length() + 1)
-    keep_pair, keep_triple = letter[:-2] & letter[1:-1], letter[1:-1] & (letter[:-2] | letter[2:])
+    keep_pair, keep_triple = letter[:-2] & letter[1:-1], letter[1:-1]
     grams = np.stack([pair >> shift, (triple ^ triple >> np.uint32(15)) >> shift], axis=1)
     keep = np.stack([keep_pair, keep_triple], axis=1)
     before = np.concatenate([[0], np.cumsum(keep.sum(axis=1))])
