@@ -77,13 +77,14 @@ def find_entities(text: Column) -> Column:
     return F.concat(*(one(kind) for kind in PATTERNS))
 
 
-def terms_beside(entities: DataFrame) -> DataFrame:
-    """The terms beside every mention: ``doc_id, kind, value, context, term, start, end``.
+def text_key() -> Column:
+    """A hash of the whole ``text``, equal for copies of a document."""
+    return F.xxhash64("text").alias("text_key")
 
-    ``context`` tells mentions apart by the text around them, so that copies of a document
-    count as one.
-    """
-    mentions = entities.select("doc_id", F.explode("entities").alias("e")).select("doc_id", "e.*")
+
+def terms_beside(entities: DataFrame) -> DataFrame:
+    """The terms beside every mention: ``doc_id, text_key, kind, value, term, start, end``."""
+    mentions = entities.select("doc_id", "text_key", F.explode("entities").alias("e")).select("doc_id", "text_key", "e.*")
     before = F.transform(
         find_spans(F.col("before"), TERM),
         lambda s: F.struct(s["value"].alias("term"), (F.col("start") - F.length("before") + s["start"]).alias("start")),
@@ -91,24 +92,25 @@ def terms_beside(entities: DataFrame) -> DataFrame:
     after = F.transform(
         find_spans(F.col("after"), TERM), lambda s: F.struct(s["value"].alias("term"), (F.col("end") + s["start"]).alias("start"))
     )
-    context = F.xxhash64(F.substring("before", -20, 20), F.substring("after", 1, 20))
-    beside = mentions.select("doc_id", "kind", "value", context.alias("context"), F.explode(F.concat(before, after)).alias("t"))
-    return beside.select("doc_id", "kind", "value", "context", "t.term", "t.start", (F.col("t.start") + F.length("t.term")).alias("end"))
+    beside = mentions.select("doc_id", "text_key", "kind", "value", F.explode(F.concat(before, after)).alias("t"))
+    return beside.select("doc_id", "text_key", "kind", "value", "t.term", "t.start", (F.col("t.start") + F.length("t.term")).alias("end"))
 
 
-def disclosing_terms(docs: DataFrame, beside: DataFrame, threshold: float = 0.8, min_contexts: int = 3) -> DataFrame:
+def disclosing_terms(docs: DataFrame, beside: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
     """``kind, value, term`` of every term that discloses an entity.
 
-    A term's frequency is the number of documents that hold it, over the whole corpus. Terms
-    seen beside an entity in fewer than ``min_contexts`` different contexts say nothing.
+    All frequencies count distinct texts over the whole corpus, so copies of a document change
+    nothing. Terms seen beside an entity in fewer than ``min_texts`` texts say nothing.
     """
-    contexts = beside.groupBy("kind", "value", "context").agg(F.collect_set("term").alias("terms"))
+    contexts = beside.groupBy("kind", "value", "text_key").agg(F.collect_set("term").alias("terms"))
     of_entity = contexts.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n_entity"))
     together = contexts.select("kind", "value", F.explode("terms").alias("term")).groupBy("kind", "value", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    words = docs.select(F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{N}]++"))).alias("term"))
+    texts = docs.where("text is not null").select(text_key(), "text").dropDuplicates(["text_key"])
+    words = texts.select(F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{N}]++"))).alias("term"))
     of_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    counted = together.where(F.col("n_both") >= min_contexts).join(of_entity, ["kind", "value"]).join(of_term, "term")
-    n = F.lit(float(max(docs.count(), 2)))
+    counted = together.where(F.col("n_both") >= min_texts).join(of_entity, ["kind", "value"]).join(of_term, "term")
+    n_texts = docs.where("text is not null").select(text_key()).distinct().count()
+    n = F.lit(float(max(n_texts, 2)))
     information = F.log(F.col("n_both") * n / (F.col("n_entity") * F.col("n_term")))
     return counted.where(information >= threshold * F.log(n / F.col("n_entity"))).select("kind", "value", "term")
 
@@ -120,13 +122,13 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     Terms are removed in the documents that mention the entity: the corpus then holds nothing
     that links the two.
     """
-    found = persist_table(docs.select("doc_id", F.coalesce(find_entities(F.col("text")), F.array()).alias("entities")), "entities")
+    found = persist_table(docs.select("doc_id", text_key(), F.coalesce(find_entities(F.col("text")), F.array()).alias("entities")), "entities")
     beside = terms_beside(found.where(F.size("entities") > 0))
     spans = beside.join(disclosing_terms(docs, beside), ["kind", "value", "term"]).select(
         "doc_id", F.struct(F.lit(KINDS.index("term")).alias("order"), "start", "end", F.lit("term").alias("kind")).alias("s")
     )
     terms = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set("s")).alias("terms"))
-    return found.join(terms, "doc_id", "left")
+    return found.drop("text_key").join(terms, "doc_id", "left")
 
 
 def all_spans(entities: Column, terms: Column) -> Column:
