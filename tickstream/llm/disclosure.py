@@ -1,7 +1,7 @@
 """Removal of personal data, and of the terms that give it away.
 
 Four patterns find protected entities: e-mail and network addresses, card and telephone
-numbers. Where an entity is mentioned, the terms beside it are gathered over the whole corpus.
+numbers. The terms of all texts that mention an entity are gathered over the whole corpus.
 A term discloses an entity when their pointwise mutual information reaches a given share of the
 entity's own information content: whoever reads the term then learns nearly as much as from the
 entity itself. Such terms are removed together with the entity. Everything is DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.corpus import persist_table, read_corpus_table
-from tickstream.llm.spans import find_spans, join_spans, replace_spans
+from tickstream.llm.spans import blank_spans, find_spans, join_spans, replace_spans
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # Runs are possessive and start either at their first character or where the last match ended,
@@ -25,8 +25,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"\p{L}[\p{L}\p{N}]{2,}+"
-BESIDE = 80  # characters on either side of a mention in which terms count as beside it
+TERM = r"^\p{L}[\p{L}\p{N}]{2}"  # how a word begins that can be a term
 
 
 def _digits(value: Column) -> Column:
@@ -51,10 +50,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def find_entities(text: Column) -> Column:
-    """Protected entities as ``order, start, end, kind, value, before, after``, by kind and start.
-
-    ``before`` and ``after`` hold the text beside the mention.
-    """
+    """Protected entities as ``order, start, end, kind, value``, by kind and start."""
 
     def one(kind: str) -> Column:
         # A long enough run of digits is looked for first: most texts have no card number.
@@ -69,8 +65,6 @@ def find_entities(text: Column) -> Column:
                 s["end"].alias("end"),
                 F.lit(kind).alias("kind"),
                 s["value"].alias("value"),
-                F.substring(text, F.greatest(s["start"] - BESIDE, F.lit(0)) + 1, F.least(s["start"], F.lit(BESIDE))).alias("before"),
-                F.substring(text, s["end"] + 1, F.lit(BESIDE)).alias("after"),
             ),
         )
 
@@ -82,33 +76,28 @@ def text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
-def terms_beside(entities: DataFrame) -> DataFrame:
-    """The terms beside every mention: ``doc_id, text_key, kind, value, term, start, end``."""
-    mentions = entities.select("doc_id", "text_key", F.explode("entities").alias("e")).select("doc_id", "text_key", "e.*")
-    before = F.transform(
-        find_spans(F.col("before"), TERM),
-        lambda s: F.struct(s["value"].alias("term"), (F.col("start") - F.length("before") + s["start"]).alias("start")),
-    )
-    after = F.transform(
-        find_spans(F.col("after"), TERM), lambda s: F.struct(s["value"].alias("term"), (F.col("end") + s["start"]).alias("start"))
-    )
-    beside = mentions.select("doc_id", "text_key", "kind", "value", F.explode(F.concat(before, after)).alias("t"))
-    return beside.select("doc_id", "text_key", "kind", "value", "t.term", "t.start", (F.col("t.start") + F.length("t.term")).alias("end"))
+def words(text: Column) -> Column:
+    """The distinct words of a text."""
+    return F.array_distinct(F.split(text, r"[^\p{L}\p{N}]++"))
 
 
-def disclosing_terms(docs: DataFrame, beside: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
+def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
     """``kind, value, term`` of every term that discloses an entity.
 
-    All frequencies count distinct texts over the whole corpus, so copies of a document change
-    nothing. Terms seen beside an entity in fewer than ``min_texts`` texts say nothing.
+    ``found`` has ``text_key``, ``entities`` and ``rest``, the text around the entities. All
+    frequencies count distinct texts over the whole corpus, so copies of a document change
+    nothing. Terms that share fewer than ``min_texts`` texts with an entity say nothing.
     """
-    contexts = beside.groupBy("kind", "value", "text_key").agg(F.collect_set("term").alias("terms"))
-    of_entity = contexts.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n_entity"))
-    together = contexts.select("kind", "value", F.explode("terms").alias("term")).groupBy("kind", "value", "term").agg(F.count(F.lit(1)).alias("n_both"))
+    mentions = found.select("text_key", F.explode("entities").alias("e")).select("text_key", "e.kind", "e.value").distinct()
+    of_entity = mentions.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_texts)
+    named = mentions.join(of_entity, ["kind", "value"]).groupBy("text_key").agg(F.collect_list(F.struct("kind", "value")).alias("named"))
+    mentioning = found.where("rest is not null").select("text_key", "rest").dropDuplicates(["text_key"]).join(named, "text_key")
+    pairs = mentioning.select("named", F.explode(words(F.col("rest"))).alias("term")).where(F.col("term").rlike(TERM))
+    pairs = pairs.select("term", F.explode("named").alias("e")).select("e.*", "term")
+    together = pairs.groupBy("kind", "value", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_texts)
     texts = docs.where("text is not null").select(text_key(), "text").dropDuplicates(["text_key"])
-    words = texts.select(F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{N}]++"))).alias("term"))
-    of_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    counted = together.where(F.col("n_both") >= min_texts).join(of_entity, ["kind", "value"]).join(of_term, "term")
+    of_term = texts.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    counted = together.join(of_entity, ["kind", "value"]).join(of_term, "term")
     n_texts = docs.where("text is not null").select(text_key()).distinct().count()
     n = F.lit(float(max(n_texts, 2)))
     information = F.log(F.col("n_both") * n / (F.col("n_entity") * F.col("n_term")))
@@ -119,16 +108,21 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """``doc_id, entities, terms``: protected entities and disclosing terms of every document.
 
     ``docs`` needs ``doc_id`` and ``text``. A document with a NULL or empty text has neither.
-    Terms are removed in the documents that mention the entity: the corpus then holds nothing
-    that links the two.
+    Terms are removed wherever they stand in the documents that mention the entity: the corpus
+    then holds nothing that links the two.
     """
-    found = persist_table(docs.select("doc_id", text_key(), F.coalesce(find_entities(F.col("text")), F.array()).alias("entities")), "entities")
-    beside = terms_beside(found.where(F.size("entities") > 0))
-    spans = beside.join(disclosing_terms(docs, beside), ["kind", "value", "term"]).select(
-        "doc_id", F.struct(F.lit(KINDS.index("term")).alias("order"), "start", "end", F.lit("term").alias("kind")).alias("s")
+    text, entities = F.col("text"), F.col("entities")
+    found = docs.select("doc_id", "text", text_key(), F.coalesce(find_entities(text), F.array()).alias("entities"))
+    rest = F.when(F.size(entities) > 0, blank_spans(text, F.array_sort(F.transform(entities, lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"))))))
+    found = persist_table(found.select("doc_id", "text_key", "entities", rest.alias("rest")), "entities")
+    mentions = found.select("doc_id", F.explode("entities").alias("e")).select("doc_id", "e.kind", "e.value").distinct()
+    told = mentions.join(disclosing_terms(docs, found), ["kind", "value"]).groupBy("doc_id").agg(F.collect_set("term").alias("told"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("told", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    marks = F.transform(
+        find_spans(F.col("rest"), pattern),
+        lambda s: F.struct(F.lit(KINDS.index("term")).alias("order"), s["start"].alias("start"), s["end"].alias("end"), F.lit("term").alias("kind")),
     )
-    terms = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set("s")).alias("terms"))
-    return found.drop("text_key").join(terms, "doc_id", "left")
+    return found.join(told, "doc_id", "left").select("doc_id", "entities", F.when(F.col("told").isNotNull(), marks).alias("terms"))
 
 
 def all_spans(entities: Column, terms: Column) -> Column:

@@ -15,13 +15,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str | Column) -> Column:
     """All leftmost, non-overlapping matches as an array of ``start, end, value``.
 
     ``end`` is exclusive. The pattern must not match the empty string. NULL text has no spans.
     """
-    nothing = F.array().cast(SPANS)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    nothing, pattern = F.array().cast(SPANS), F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     # The text between matches gives the positions: matches and gaps alternate.
     steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.struct(F.length(gap).alias("gap"), m.alias("value")))
 
@@ -33,7 +33,7 @@ def find_spans(text: Column, pattern: str) -> Column:
         return F.when(x["value"].isNull(), done).otherwise(longer)
 
     first = F.struct(F.lit(0).alias("position"), nothing.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, first, step, lambda done: done["spans"])).otherwise(nothing)
+    return F.when(F.rlike(text, pattern), F.aggregate(steps, first, step, lambda done: done["spans"])).otherwise(nothing)
 
 
 def join_spans(spans: Column) -> Column:
@@ -58,3 +58,18 @@ def replace_spans(text: Column, spans: Column) -> Column:
         return F.concat(done["text"], F.substring(text, done["position"] + 1, F.length(text)))
 
     return F.when(F.size(spans) > 0, F.aggregate(spans, first, step, finish)).otherwise(text)
+
+
+def blank_spans(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of each span of ``start, end``; all positions stay.
+
+    Spans must be sorted by start.
+    """
+
+    def step(done: Column, s: Column) -> Column:
+        start, end = F.greatest(s["start"], done["position"]), F.greatest(s["end"], done["position"])
+        before = F.substring(text, done["position"] + 1, start - done["position"])
+        return F.struct(end.alias("position"), F.concat(done["text"], before, F.repeat(F.lit(" "), end - start)).alias("text"))
+
+    first = F.struct(F.lit(0).alias("position"), F.lit("").alias("text"))
+    return F.aggregate(spans, first, step, lambda done: F.concat(done["text"], F.substring(text, done["position"] + 1, F.length(text))))
