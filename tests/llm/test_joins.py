@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tickstream.llm import ngram_join
 from tickstream.llm.embedding_links import link_vectors
 from tickstream.llm.linking import connected_components
 from tickstream.llm.ngram_join import join_similar
@@ -48,6 +49,19 @@ def test_join_equals_every_pair(spark):
     assert join_similar(docs.limit(0)).count() == 0
 
 
+def test_runs_reach_the_recall_after_every_split(spark, monkeypatch):
+    started, split = [], ngram_join._split
+    monkeypatch.setattr(ngram_join, "_split", lambda rows, s: started.append(rows.select("path").distinct().count()) or split(rows, s))
+    ngram_join.candidate_edges(spark.createDataFrame([(1, bytes(256)), (2, bytes(256))], "id long, signature binary"), 0.8, 0.99)
+    # Pairs at the threshold, in buckets that are split to the last level: each copy of a pair
+    # goes into one bucket or, every fourth time, two, and stays together in 8 of 10.
+    rng = np.random.default_rng(1)
+    together = np.full(200_000, started[0])
+    for _ in range(ngram_join.DEPTH):
+        together = rng.binomial(together + rng.binomial(together, 0.25), 0.8)
+    assert (together > 0).mean() >= 0.99
+
+
 def test_links_equal_every_pair(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 16))

@@ -127,8 +127,8 @@ def candidate_edges(sets: DataFrame, similarity: float, recall: float) -> DataFr
 
     ``sets`` has ``id`` and ``signature``. Rows that stay alone in their bucket drop out at once.
     """
-    # Few buckets are still large after four levels, so recall is set for that depth.
-    runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(similarity, recall, depth=4)).cast("long")))
+    # Buckets of documents that share much of their text stay large down to the last level.
+    runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(similarity, recall, depth=DEPTH)).cast("long")))
     rows, edges = sets.select("id", "signature", runs.alias("path")), None
     slack = 3 * math.sqrt(similarity * (1 - similarity) / PLACES)
     for level in range(1, DEPTH + 1):
