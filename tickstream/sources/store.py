@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstream.schemas import METRICS_COLUMNS, METRICS_SCHEMA
-from tickstream.session import PARQUET_WRITE_CONF, checkpoint_root, sql_conf
+from tickstream.session import PARQUET_WRITE_CONF, checkpoint_root, new_work_dir, sql_conf
 from tickstream.sources.landing import MAX_RECORDS_PER_FILE, read_partitioned
 
 
@@ -62,6 +62,17 @@ def read_metrics_or_empty(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, root, METRICS_SCHEMA)
 
 
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back.
+
+    What uses it several times then computes it once, and a lost executor loses none of it.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    with sql_conf(df.sparkSession, PARQUET_WRITE_CONF):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def upsert(
     new_rows: DataFrame,
     root: str,
