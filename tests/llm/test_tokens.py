@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from tokenizers import Tokenizer
 
+from tickstream.llm import token_store
 from tickstream.llm.mixing import leaf_budgets, mix_sources
 from tickstream.llm.piece_sampling import read_model, sample_pieces
 from tickstream.llm.token_store import read_token_store, read_tokenizer, write_token_store
@@ -34,6 +37,16 @@ def test_store_holds_what_the_tokenizer_gives(spark, tmp_store):
     assert read_token_store(spark, tmp_store + "/none").count() == 0
 
 
+def test_words_encode_like_whole_texts(monkeypatch):
+    spec = read_tokenizer()
+    tokenizer, rng = Tokenizer.from_str(spec), random.Random(3)
+    monkeypatch.setattr(token_store, "CACHED_RUNS", 50)
+    encoder = token_store.WordEncoder(spec)
+    for _ in range(5000):
+        text = "".join(rng.choices("aBéßΣς.,'!?;:-_[]{}`~^19²<|> \n\tñü’“…\u0301İ", k=rng.randint(0, 30)))
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_samples_differ_by_key_and_decode_exactly(spark):
     texts = [*TEXTS, *["incomprehensibilities of understanding"] * 40]
     rows = sample_pieces(docs(spark, texts), read_model(), sharpness=0.5).orderBy("doc_id").collect()

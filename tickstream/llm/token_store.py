@@ -16,6 +16,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +34,15 @@ from tickstream.session import new_work_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK_BYTES = 4 << 20
 BLOCK_DOCS = 4096
-CACHED_WORDS = 400_000
+# Entries that a Python worker keeps at most: about 100 bytes for a word, 200 for a run.
+CACHED_WORDS, CACHED_RUNS = 300_000, 900_000
+SAMPLE_BYTES = 32 << 10
 # How such a tokenizer cuts text before merging: contractions, letter runs, single digits, the rest.
 LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ASCII_RUNS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+# A word that ends in a letter or digit, and the ASCII signs after it, which are a run of their own.
+# The lower case of one letter, "İ", ends in a mark that would join that run.
+_ENDING = re.compile(r"(.*(?!İ)[^\W_])([!-/:-@\[-`{-~]+)", re.DOTALL)
 _encoders: dict[bytes, WordEncoder] = {}
 BLOCK_SCHEMA = (
     "part int, first_id long, last_id long, doc_ids array<long>, starts array<long>, "
@@ -47,32 +53,50 @@ BLOCK_SCHEMA = (
 class WordEncoder(dict):
     """Serialized ids by word: each distinct word is encoded once and then looked up.
 
-    No token spans white space, so a text's ids are its words' ids in a row.
+    No token spans white space, so a text's ids are its words' ids in a row. Runs of letters and
+    of signs have a cache of their own, because most new words are made of known runs.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.type, self.dtype = ("H", "<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("I", "<u4")
         rules = json.loads(spec).get("pre_tokenizer") or {}
         self.letter_runs = any(r.get("pattern", {}).get("Regex") == LETTER_RUNS for r in rules.get("pretokenizers", []))
+        self.runs: dict[str, bytes] = {}
+
+    def _run(self, run: str) -> bytes:
+        """Ids of lower-case ASCII letters, of one digit, or of ASCII signs."""
+        found = self.runs.get(run)
+        if found is None:
+            found = self.runs[run] = array(self.type, [t.id for t in self.tokenizer.model.tokenize(run)]).tobytes()
+        return found
+
+    def _whole(self, word: str) -> bytes:
+        """Ids of any other word, its lower-casing left to the tokenizer, whose rules differ from Python's."""
+        found = self.runs.get(word)
+        if found is None:
+            found = self.runs[word] = array(self.type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return found
 
     def __missing__(self, word: str) -> bytes:
-        if self.letter_runs and word.isascii() and word.isprintable() and "'" not in word and "<|" not in word:
-            runs = _ASCII_RUNS.findall(word.lower())
-            if len(runs) == 1 and runs[0] == word:
-                ids = [t.id for t in self.tokenizer.model.tokenize(word)]
-            else:
-                self[word] = b"".join([self[r] for r in runs])
-                return self[word]
+        if not self.letter_runs or "'" in word or "<|" in word:
+            found = self._whole(word)
+        elif word.isascii() and word.isprintable():
+            run = word.lower()
+            found = self._run(run) if run.isalpha() else b"".join(map(self._run, _ASCII_RUNS.findall(run)))
+        elif ending := _ENDING.fullmatch(word):
+            found = self._whole(ending[1]) + self._run(ending[2])
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = np.array(ids, self.dtype).tobytes()
-        return self[word]
+            found = self._whole(word)
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         """The text's ids as bytes, the same as encoding it in one piece."""
         if len(self) > CACHED_WORDS:
             self.clear()
+        if len(self.runs) > CACHED_RUNS:
+            self.runs.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -92,7 +116,7 @@ def read_tokenizer(tokenizer_file: str | None = None) -> str:
 
 
 def train_dictionary(docs: DataFrame, spec: str, max_rows: int = 1_000, size: int = 64 << 10) -> bytes:
-    """A compression dictionary from the id arrays of at most about ``max_rows`` documents.
+    """A compression dictionary from the first ``SAMPLE_BYTES`` of the id arrays of about ``max_rows`` texts.
 
     With too few documents to train on it is empty, and compression works without one.
     """
@@ -102,9 +126,9 @@ def train_dictionary(docs: DataFrame, spec: str, max_rows: int = 1_000, size: in
     def serialize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(broadcast.value)
         for pdf in batches:
-            yield pd.DataFrame({"ids": [encoder.encode(t) for t in pdf["text"]]})
+            yield pd.DataFrame({"ids": [encoder.encode(t)[:SAMPLE_BYTES] for t in pdf["text"]]})
 
-    texts = bounded_sample(docs.where(F.length("text") > 0).select("text"), F.col("text"), max_rows)
+    texts = bounded_sample(docs.where(F.length("text") > 0).select("text"), F.col("text"), max_rows).distinct()
     samples = sorted(bytes(r[0]) for r in texts.mapInPandas(serialize, "ids binary").collect())
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
@@ -116,7 +140,8 @@ def write_token_store(docs: DataFrame, path: str, spec: str, end_id: int = 1, le
     """Encode ``text`` of ``doc_id, text`` rows and write them in ascending ``doc_id`` order.
 
     NULL counts as an empty text, which is its end id alone. Repeated keys are all kept, side
-    by side. The texts are dealt out by ranges of keys, so the order needs no single task.
+    by side; rows without a key couldn't be found again and are left out. The texts are dealt out
+    by ranges of keys, so the order needs no single task.
     """
     spark = docs.sparkSession
     ship_package(spark)
