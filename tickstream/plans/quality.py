@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.times import floor_time
 from tickstream.operators import curation, ingest, quality
+from tickstream.operators.asof import price_errors
 from tickstream.sources.tables import read_bars, read_ticks, read_watchlist
 
 
@@ -67,3 +68,9 @@ def replay_vs_landed(spark: SparkSession, data_dir: str, lookback: timedelta = t
     start, end = (datetime.fromtimestamp(t or 0, timezone.utc) for t in (first, last))
     replayed = ingest.replay_ticks(read_bars(spark, data_dir), read_watchlist(spark, data_dir), start, end + minute, minute, lookback)
     return curation.audit_ticks(ticks, replayed)
+
+
+def poll_price_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far polled prices were from the final close of the newest bar at that instant."""
+    ticks = curation.curate_ticks(read_ticks(spark, data_dir)).where("problem is null")
+    return price_errors(ticks, read_bars(spark, data_dir))
