@@ -10,7 +10,8 @@ import random
 from pyspark.sql import functions as F
 
 from tickstream.llm.language_id import fit_language_model, language_of
-from tickstream.llm.quality_votes import fit_quality_model, score_quality
+from tickstream.llm.quality_rules import order_rules
+from tickstream.llm.quality_votes import PATTERN_BUCKETS, WORD_BUCKETS, fit_quality_model, score_quality, text_features
 
 WORDS = {"en": "the and house water with under morning", "de": "und der nicht straße über wasser haus", "fr": "les avec été matin sous maison l'eau"}
 ODD = [(1, None), (2, ""), (3, "12345 !!!"), (4, "the house and the water " * 20_000), (5, "the"), (5, "the")]
@@ -57,3 +58,17 @@ def test_quality_follows_the_labels(spark):
     scored = score_quality(spark.createDataFrame(new, "want int, text string"), model, keep=("want",)).collect()
     assert all((r["score"] >= 0.3) == bool(r["want"]) for r in scored)
     assert all(0 <= r["score"] <= 1 for r in score_quality(spark.createDataFrame(ODD, "id int, text string"), model, keep=("id",)).collect())
+
+
+def test_other_words_of_the_same_shape_give_other_vectors():
+    one, other = text_features("the house stood under water"), text_features("new plant thank fifty paper")
+    assert (one[:PATTERN_BUCKETS] == other[:PATTERN_BUCKETS]).sum() and (one[-WORD_BUCKETS:] != other[-WORD_BUCKETS:]).any()
+
+
+def test_a_slow_rule_comes_last(spark):
+    sample = spark.createDataFrame([(t,) for t in sentences(WORDS["en"], 300, 5)], "text string").coalesce(1)
+    slow = F.length("text") > 0
+    for i in range(40):
+        slow = slow & (F.length(F.regexp_replace("text", F.lit(f"[aeiou]|{i}"), F.lit("-"))) > 0)
+    rules = {"slow": slow, "quick": F.length("text") > 0, "useless": F.length("text") < 0}
+    assert order_rules(sample, rules, repeats=30)[0] == "quick"

@@ -88,13 +88,27 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Rule names, those that reject the largest share of ``sample`` per second first."""
+def order_rules(sample: DataFrame, rules: dict[str, Column], repeats: int = 10) -> list[str]:
+    """Rule names, those that reject the largest share of ``sample`` per second first.
+
+    A rule's cost is the time it takes on ``repeats`` copies of the sample, less the time of the
+    same job without a rule, so that starting a job doesn't count. The shorter of two runs counts.
+    """
+    copies = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def measure(rule: Column) -> tuple[float, int, int]:
+        runs = []
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected, n = copies.agg(F.count_if(rule & (F.col("_copy") > 0)), F.count(F.lit(1))).first()
+            runs.append((time.perf_counter() - began, rejected, n))
+        return min(runs)
+
+    idle = measure(F.col("text").isNull())[0]
     worth = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected, n = sample.agg(F.count_if(rule), F.count(F.lit(1))).first()
-        worth[name] = (rejected + 1) / (n + 1) / (time.perf_counter() - began)
+        seconds, rejected, n = measure(rule)
+        worth[name] = (rejected + 1) / (n + 1) / max(seconds - idle, 1e-3)
     return sorted(worth, key=worth.get, reverse=True)
 
 

@@ -1,6 +1,6 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-Each text becomes a weighted count vector over hashed writing patterns, projected on the
+Each text becomes a weighted count vector over hashed words and writing patterns, projected on the
 leading singular vectors of a labelled sample. The labelled vectors are broadcast, and every
 text is compared with all of them by exact cosine products in blocks; its nearest labelled
 neighbours vote with their similarity.
@@ -21,7 +21,8 @@ from tickstream.llm.shipping import ship_package
 
 PATTERN_BUCKETS = 2048
 REPEAT_LEVELS = 16
-FEATURES = PATTERN_BUCKETS + 3 * REPEAT_LEVELS
+WORD_BUCKETS = 2048
+FEATURES = PATTERN_BUCKETS + 3 * REPEAT_LEVELS + WORD_BUCKETS
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def _share_of_repeats(values: np.ndarray) -> float:
 
 
 def text_features(text: str) -> np.ndarray:
-    """Counts of hashed 4-character shapes, plus markers for repeated words, phrases and lines."""
+    """Counts of hashed 4-character shapes and words, plus markers for repeated words, phrases and lines."""
     out = np.zeros(FEATURES, np.float32)
     chars = code_points(text)
     if len(chars) >= 4:
@@ -59,7 +60,7 @@ def text_features(text: str) -> np.ndarray:
         h = h * np.uint32(0x9E3779B1) >> np.uint32(21)
         out[:PATTERN_BUCKETS] = np.log1p(np.bincount(h, minlength=PATTERN_BUCKETS)) / np.log1p(len(h))
     # A word's hash is the difference of running sums at its ends, so all words take one pass.
-    sums = np.concatenate([[0], np.cumsum(chars.astype(np.uint64) ** 2 * np.uint64(0x9E3779B97F4A7C15))])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(chars.astype(np.uint64) ** 2 * np.uint64(0x9E3779B97F4A7C15))])
     ends = np.flatnonzero(np.concatenate([chars <= 32, [True]]))
     words = np.diff(sums[ends], prepend=np.uint64(0)) if len(chars) else sums[:0]
     lines = np.flatnonzero(np.concatenate([chars == 10, [True]]))
@@ -68,6 +69,10 @@ def text_features(text: str) -> np.ndarray:
         _share_of_repeats(words[2:] + words[1:-1] * np.uint64(3) + words[:-2] * np.uint64(7)),
         _share_of_repeats(np.diff(sums[lines], prepend=np.uint64(0))) if len(lines) > 1 else 0.0,
     )
+    if len(words):
+        # Words of the same letters share a bucket; other words do so by chance.
+        buckets = words * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(53)
+        out[-WORD_BUCKETS:] = np.log1p(np.bincount(buckets.astype(np.int64), minlength=WORD_BUCKETS)) / np.log1p(len(words))
     for kind, share in enumerate(repeats):
         # Thermometer code: each level reached is one more shared term.
         start = PATTERN_BUCKETS + kind * REPEAT_LEVELS
