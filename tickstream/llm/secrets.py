@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.corpus import bounded_sample, read_corpus_table
-from tickstream.llm.spans import find_spans, join_spans, let, replace_spans
+from tickstream.llm.spans import apart_from, find_spans, join_spans, let, replace_spans
 
 ASSIGN = r"""(?i)(?=[psta])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # A run is matched from its start only, so long texts take one pass.
@@ -102,13 +102,8 @@ def scan_secrets(docs: DataFrame, ratios: list[float], min_length: int = 20, min
     text = F.col("text")
 
     def with_random(rules: Column) -> Column:
-        strings = F.filter(
-            find_spans(text, STRING % min_length),
-            lambda s: s["value"].rlike("[0-9]")
-            & s["value"].rlike("[A-Za-z]")
-            & ~F.exists(rules, lambda r: (r["start"] < s["end"]) & (r["end"] > s["start"]))
-            & (mean_ratio(s["value"], ratios) > min_ratio),
-        )
+        strings = F.filter(find_spans(text, STRING % min_length), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
+        strings = F.filter(apart_from(strings, rules), lambda s: mean_ratio(s["value"], ratios) > min_ratio)
         return F.concat(rules, _kind(strings, "random"))
 
     order = F.array(F.lit("assign"), F.lit("access"), F.lit("hex"), F.lit("random"))
