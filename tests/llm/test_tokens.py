@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tickstream.llm import token_store
+from tickstream.llm import piece_sampling, token_store
+from tickstream.llm.corpus import code_points
 from tickstream.llm.mixing import leaf_budgets, mix_sources
-from tickstream.llm.piece_sampling import read_model, sample_pieces
+from tickstream.llm.piece_sampling import PieceLattice, read_model, sample_pieces
 from tickstream.llm.token_store import read_token_store, read_tokenizer, write_token_store
 
 TEXTS = [
@@ -76,3 +78,39 @@ def test_leaves_fill_their_budget_from_epochs(spark):
     assert len(got) == 5_001 and used == {None: 4_500, "big": 4_500}
     assert {r["copies"] for r in got if r["source"] is None} == {1, 2}
     assert mix_sources(df.limit(0), levels=["source"]).count() == 0
+
+
+def segmentations(lattice, text):
+    """Every way to write a text in pieces, with its weight."""
+    if not text:
+        return {(): 1.0}
+    found = {}
+    for n in range(1, len(text) + 1):
+        at = lattice._find(lattice._rolling(code_points(text[:n]))[0])[1]
+        for weight, piece in [(np.exp(lattice.weights[i]), int(lattice.ids[i])) for i in at]:
+            for rest, w in segmentations(lattice, text[n:]).items():
+                found[(piece, *rest)] = weight * w
+    return found
+
+
+def test_samples_follow_the_weights_of_all_segmentations(monkeypatch):
+    lattice, word, n = PieceLattice(read_model(), 0.3), " there", 20_000
+    want = segmentations(lattice, word)
+    total = sum(want.values())
+    for long_word in (piece_sampling.LONG_WORD, 0):  # all words at once, and one by one
+        monkeypatch.setattr(piece_sampling, "LONG_WORD", long_word)
+        ids, sizes = lattice.sample([word[1:]] * n, np.arange(n, dtype=np.uint64) * np.uint64(7919))
+        seen = Counter(tuple(x.tolist()) for x in np.split(ids, np.cumsum(sizes)[:-1]))
+        assert set(seen) <= set(want)
+        assert all(abs(seen[s] / n - w / total) < 0.015 for s, w in want.items())
+
+
+def test_groups_and_long_words_decode_exactly(monkeypatch):
+    lattice, rng = PieceLattice(read_model(), 1.0), random.Random(4)
+    texts = ["".join(rng.choices("abcdeé😀日 \n", k=5_000)), "".join(rng.choices("thean日😀", k=250_000)), "", "x" * 600 + " y " + "x" * 600]
+    seeds = np.arange(4, dtype=np.uint64)
+    whole = lattice.sample(texts[:1], seeds[:1])[0]
+    monkeypatch.setattr(piece_sampling, "GROUP_CHARS", 700)
+    assert lattice.sample(texts[:1], seeds[:1])[0].tolist() == whole.tolist()
+    ids, sizes = lattice.sample(texts, seeds)
+    assert [lattice.decode(x) for x in np.split(ids, np.cumsum(sizes)[:-1])] == texts

@@ -8,6 +8,7 @@ Pieces never reach past a space or line break, so the lattice is built once per
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -27,6 +28,12 @@ MODEL_FILE = "piece_bpe_32k.model"
 _UNITS = re.compile(r" ?[^ \n]+|[ \n]")
 _SPACE = "▁"
 _SLOT_BITS = 20
+# Distinct words are handled together up to this many characters, which bounds the lattice's memory.
+GROUP_CHARS = 500_000
+# Longer words are handled one by one, this many characters at a time.
+LONG_WORD = 512
+_LONG_STEP = 100_000
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _lattices: dict[tuple[int, float], PieceLattice] = {}
 
 
@@ -149,26 +156,95 @@ class PieceLattice:
         which, units = pd.factorize(np.array([u for s in split for u in s], dtype=object))
         if not len(which):
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        row_of, lengths, offset, piece, chance = self._filter(list(units))
         within = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-        key = _mix(np.repeat(seeds.astype(np.uint64), counts) + within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        position, unit, row = lengths[which] - 1, row_of[which], np.arange(len(which))
+        key = _mix(np.repeat(seeds.astype(np.uint64), counts) + within.astype(np.uint64) * _GOLDEN)
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
         taken, drawn = np.zeros(len(which), np.int64), []
+        short = np.flatnonzero(lengths <= LONG_WORD)
+        group = np.full(len(units), -1)
+        group[short] = np.cumsum(lengths[short]) // GROUP_CHARS
+        for g in np.unique(group[short]):
+            members, rows = np.flatnonzero(group == g), np.flatnonzero(group[which] == g)
+            drawn += self._draw(list(units[members]), np.searchsorted(members, which[rows]), rows, key[rows])
+        for unit in np.flatnonzero(lengths > LONG_WORD):
+            chars = code_points(units[unit])
+            mass = self._long_masses(chars)
+            for row in np.flatnonzero(which == unit):
+                found = self._draw_long(chars, mass, key[row])
+                drawn.append((np.full(len(found), row), np.arange(len(found)), found))
+        for row, step, _ in drawn:  # steps of a row come in ascending order, so the last one stays
+            taken[row] = step + 1
+        ids, after = np.zeros(taken.sum(), np.int32), np.cumsum(taken)
+        for row, step, found in drawn:  # drawn from the last piece to the first
+            ids[after[row] - step - 1] = found
+        per_text = np.diff(np.concatenate([[0], after])[np.concatenate([[0], np.cumsum(counts)])])
+        return self._write_bytes(ids, per_text)
+
+    def _draw(self, units: list[str], which: np.ndarray, row: np.ndarray, key: np.ndarray) -> list[tuple]:
+        """Backward sampling of many words at once: (rows, step, piece ids), the last piece first."""
+        row_of, lengths, offset, piece, chance = self._filter(units)
+        position, unit, drawn = lengths[which] - 1, row_of[which], []
         while len(row):
-            key = _mix(key + np.uint64(0x9E3779B97F4A7C15))
+            key = _mix(key + _GOLDEN)
             u = (key >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
             at = offset[position] + unit
             k = (chance[at] <= u[:, None]).sum(axis=1)
-            drawn.append((row, piece[at, k]))
-            taken[row] += 1
+            drawn.append((row, len(drawn), piece[at, k]))
             position = position - k - 1
             more = position >= 0
             position, unit, row, key = position[more], unit[more], row[more], key[more]
-        ids, after = np.zeros(taken.sum(), np.int32), np.cumsum(taken)
-        for step, (row, found) in enumerate(drawn):  # drawn from the last piece to the first
-            ids[after[row] - step - 1] = found
-        per_text = np.diff(np.concatenate([[0], after])[np.concatenate([[0], np.cumsum(counts)])])
-        return self._write_bytes(ids, per_text)
+        return drawn
+
+    def _ending(self, chars: np.ndarray, start: int, end: int) -> list[list[tuple[int, float, int]]]:
+        """The pieces that end at each position from ``start`` to ``end``: (length, weight, id)."""
+        first = max(0, start - self.longest + 1)
+        part = chars[first:end].astype(np.uint64)
+        ending = [[(1, self.byte_weight, -1 - int(c))] for c in chars[start:end]]
+        h = np.zeros(len(part), np.uint64)
+        for k in range(min(self.longest, len(part))):
+            h = self._extend(h[: len(part) - k], part[k:])
+            found, at = self._find(h)
+            inside = found + k + first >= start
+            for j, w, i in zip((found[inside] + k + first - start).tolist(), self.weights[at[inside]].tolist(), self.ids[at[inside]].tolist(), strict=True):
+                if k == 0:
+                    ending[j][0] = (1, w, i)
+                else:
+                    ending[j].append((k + 1, w, i))
+        return ending
+
+    def _long_masses(self, chars: np.ndarray) -> np.ndarray:
+        """Forward filtering of one long word: the log weight of all ways to reach each position."""
+        mass = np.zeros(len(chars) + 1)
+        recent = [0.0]  # the masses before the next character, as far back as a piece reaches
+        for start in range(0, len(chars), _LONG_STEP):
+            for pieces in self._ending(chars, start, min(start + _LONG_STEP, len(chars))):
+                totals = [w + recent[-n] for n, w, _ in pieces]
+                top = max(totals)
+                recent.append(top + math.log(sum(math.exp(t - top) for t in totals)))
+            end = min(start + _LONG_STEP, len(chars))
+            mass[start + 1 : end + 1] = recent[start - end :]
+            recent = recent[-self.longest :]
+        return mass
+
+    def _draw_long(self, chars: np.ndarray, mass: np.ndarray, key: np.uint64) -> np.ndarray:
+        """Backward sampling of one long word: its piece ids, the last piece first."""
+        drawn, position = [], len(chars)
+        while position:
+            start = max(0, position - _LONG_STEP)
+            ending = self._ending(chars, start, position)
+            reach = mass[max(0, start - self.longest) : position + 1].tolist()
+            shift = max(0, start - self.longest)
+            chances = (_mix(key + np.arange(start, position, dtype=np.uint64) * _GOLDEN) >> np.uint64(11)) / 2.0**53
+            chances = chances.tolist()
+            while position > start:
+                left = chances[position - 1 - start]
+                for n, w, i in ending[position - 1 - start]:
+                    left -= math.exp(w + reach[position - n - shift] - reach[position - shift])
+                    if left < 0:
+                        break
+                drawn.append(i)
+                position -= n
+        return np.array(drawn, np.int32)
 
     def _write_bytes(self, ids: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raw = np.flatnonzero(ids < 0)
