@@ -25,6 +25,7 @@ def land_ticks(
     ticks: DataFrame,
     root: str,
     partition_col: str = "ticker",
+    columns: list[str] = TICK_COLUMNS,
 ) -> None:
     """Append ticks to ``root`` partitioned by symbol, timestamps in microseconds.
 
@@ -32,7 +33,7 @@ def land_ticks(
     the partition of a symbol that holds more than its share.
     """
     spark = ticks.sparkSession
-    out = ticks.select(*TICK_COLUMNS).hint("rebalance", partition_col)
+    out = ticks.select(*columns).hint("rebalance", partition_col)
     with sql_conf(spark, PARQUET_WRITE_CONF):
         (
             out.write.mode("append")
