@@ -10,6 +10,7 @@ from helpers import at, bars, rows_by, ticks
 from tickstream.functions.times import local_offset_text, parse_offset_time
 from tickstream.operators import ingest as I
 from tickstream.schemas import WATCHLIST_SCHEMA
+from tickstream.session import sql_conf
 
 
 def test_asof_snapshot_case(spark):
@@ -83,6 +84,15 @@ def test_symbol_sets(spark):
     assert spell[("^A",)]["symbol"] == "A" and spell[("C",)]["symbol"] == "C" and len(spell) == 4
 
 
+def test_dedup_keeps_the_ticks_of_an_hour_together(spark):
+    rows = [("A", at(10, m, s), float(m)) for m in range(60) for s in (5, 5, 35)] + [("A", None, 1.0)] * 2
+    kept = I.exact_dedup(ticks(spark, rows))
+    assert kept.count() == 121 and kept.columns == ticks(spark, []).columns
+    parts = kept.where("stream_time is not null").select(F.spark_partition_id()).distinct()
+    with sql_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert parts.count() == 1
+
+
 def test_dedup_and_nan_cleaning(spark):
     t = ticks(spark, [("A", at(10, 0), float("nan")), ("A", at(10, 0), float("nan")), ("A", at(10, 0), None)])
     assert I.exact_dedup(t).count() == 2
