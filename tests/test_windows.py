@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import pytest
 
@@ -128,6 +129,18 @@ def test_order_and_scale_properties(spark, seed):
         assert close(base[k]["price_pct_change"], scaled[k]["price_pct_change"], 1e-7)
 
 
+def test_ticks_are_gathered_before_they_are_copied_into_windows(spark, capsys):
+    rows = [("A", at(9, 50) + timedelta(minutes=m, seconds=30), float(m % 7)) for m in range(130)]
+    metrics = W.window_metrics(ticks(spark, rows))
+    # Windows around the full hours are whole: each has its row once.
+    starts = [r["window_start"] for r in metrics.orderBy("window_start").collect()]
+    assert len(starts) == 133 and all(b - a == timedelta(minutes=1) for a, b in zip(starts, starts[1:]))
+    metrics.explain()
+    plan = capsys.readouterr().out
+    # One exchange, below the copies and all of their sums.
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_clean_ticks_merges_carets_and_repeats(spark):
     df = ticks(spark, [("^A", at(10, 0, 30), 1.0), ("A", at(10, 0, 30), 1.0), ("A", at(10, 1, 30), 3.0)])
     cleaned = W.clean_ticks(df)
