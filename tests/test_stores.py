@@ -50,6 +50,22 @@ def test_metrics_upsert_replaces_by_key(spark, tmp_store):
     assert got.keys() == want.keys()
 
 
+def test_refreshed_metrics_need_no_folder_per_symbol(spark, tmp_store):
+    import os
+
+    df = odd_ticks(spark)
+    full = window_metrics(df)
+    upsert_metrics(full, tmp_store + "/hours")
+    folders = {n for n in os.listdir(tmp_store + "/hours") if "=" in n}
+    assert folders == {"window_hour=2024010209", "window_hour=2024010210"}
+    # A store that was appended to by symbol keeps its layout.
+    write_metrics(window_metrics(df.where("close_price < 1")), tmp_store + "/symbols")
+    upsert_metrics(full, tmp_store + "/symbols")
+    assert all(n.startswith("ticker=") for n in os.listdir(tmp_store + "/symbols") if "=" in n)
+    for store in ("hours", "symbols"):
+        assert sorted(map(repr, read_metrics(spark, f"{tmp_store}/{store}").collect())) == sorted(map(repr, full.collect()))
+
+
 def test_bar_merge_never_takes_an_older_fetch(spark, tmp_store):
     newer = bars(spark, [("A", at(10, 0), 2.0, at(10, 5)), ("B", at(10, 0), 7.0, at(10, 1))])
     older = bars(spark, [("A", at(10, 0), 1.0, at(10, 1)), ("A", at(10, 1), 3.0, at(10, 2))])
