@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from helpers import at, ticks
 from tickstream import spread
+from tickstream.operators import views
 from tickstream.operators import windows as W
 
 
@@ -21,3 +24,13 @@ def test_window_parts_follow_the_rows(spark, tmp_store, monkeypatch):
     many = W.window_stats(stored)
     assert many.rdd.getNumPartitions() == 36 > few.rdd.getNumPartitions()
     assert sorted(map(repr, many.collect())) == sorted(map(repr, few.collect()))
+
+
+def test_series_parts_follow_the_rows_and_keep_the_order(spark, tmp_store, monkeypatch):
+    metrics = W.window_metrics(stored_ticks(spark, tmp_store + "/t"))
+    expected = sorted(map(tuple, metrics.select("ticker", "window_start", "avg_price").collect()))
+    monkeypatch.setattr(spread, "ROWS_PER_PART", 5)
+    series = views.price_series(metrics)
+    assert list(map(tuple, series.collect())) == expected
+    parts = series.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
