@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from helpers import at, ticks
 from tickstream import spread
-from tickstream.operators import views
+from tickstream.operators import alerts, views
 from tickstream.operators import windows as W
+from tickstream.operators.ingest import exact_dedup
+from tickstream.operators.summary import summary_history
 
 
 def stored_ticks(spark, path, n=60):
@@ -34,3 +39,27 @@ def test_series_parts_follow_the_rows_and_keep_the_order(spark, tmp_store, monke
     assert list(map(tuple, series.collect())) == expected
     parts = series.select(F.spark_partition_id().alias("p")).distinct().count()
     assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repeats_are_found_in_parts_that_follow_the_rows(spark, tmp_store, monkeypatch):
+    stored = stored_ticks(spark, tmp_store + "/t")
+    monkeypatch.setattr(spread, "ROWS_PER_PART", 5)
+    once = exact_dedup(stored.unionByName(stored))
+    assert once.count() == 180 and once.rdd.getNumPartitions() == 36
+
+
+def test_summary_parts_follow_the_rows(spark, tmp_store, monkeypatch):
+    metrics = W.window_metrics(stored_ticks(spark, tmp_store + "/t"))
+    monkeypatch.setattr(spread, "ROWS_PER_PART", 5)
+    assert summary_history(metrics).rdd.getNumPartitions() == 36
+
+
+def test_moves_after_alerts_cross_midnight_and_are_gathered_by_day(spark):
+    starts = [at(23, 50) + timedelta(minutes=m) for m in range(20)]
+    history = spark.createDataFrame([("A", t, 100.0 + m, int(m == 5)) for m, t in enumerate(starts)], "ticker string, window_start timestamp, avg_price double, volatility_alert int")
+    moves = alerts.alert_follow_up(history)
+    got = {r["horizon_minutes"]: r for r in moves.collect()}
+    assert [(h, got[h]["alerts"], got[h]["others"]) for h in (5, 15, 60)] == [(5, 1, 14), (15, 0, 5), (60, 0, 0)]
+    assert abs(got[5]["alert_move"] - 500 / 105) < 1e-9
+    plan = moves._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(ticker#\d+, day#\d+", plan) and not re.search(r"hashpartitioning\([^)]*\bat#", plan)
