@@ -17,6 +17,7 @@ from tickstream.functions.prices import direction, nan_to_null, zero_if_missing
 from tickstream.operators.windows import HOURLY_PROFILE, metrics_cte_sql
 from tickstream.operators.windows import METRICS_VIEW_SQL as _MM
 from tickstream.schemas import SUMMARY_COLUMNS, SUMMARY_HISTORY_COLUMNS
+from tickstream.spread import gather
 
 ALERT_QUANTILE = 0.9
 # Volatilities within this relative distance of the threshold count as equal to it: such
@@ -58,7 +59,7 @@ def summary_history(metrics: DataFrame, quantile: float = ALERT_QUANTILE) -> Dat
     """
     vol = zero_if_missing("price_volatility")
     per_window = Window.partitionBy("window_start")
-    scored = metrics.select(
+    scored = gather(metrics, "window_start").select(
         "ticker",
         "window_start",
         "avg_price",
