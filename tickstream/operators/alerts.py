@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 from tickstream.functions.times import floor_time, micros
 from tickstream.operators.curation import USABLE_TICKS_SQL
 from tickstream.operators.summary import ALERT_QUANTILE, SUMMARY_HISTORY_SQL, above_threshold
+from tickstream.spread import gather
 
 HORIZONS = (5, 15, 60)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 SKETCH_SIZE = 1000  # keeps the rank of a threshold within about 0.3 % of the windows
 VOLATILITY_STORE_SCHEMA = T.StructType(
     [
@@ -39,14 +41,19 @@ def alert_follow_up(history: DataFrame, horizons: tuple[int, ...] = HORIZONS) ->
     ``history`` is the summary of every window. A move is the absolute percent change of the mean
     to the window exactly one horizon later; a window without such a later one has no move.
     """
-    # Each window meets the later ones in one grouping: it is sent to the instants it follows.
-    places = [F.struct(F.lit(h).alias("h"), (F.col("window_start") - F.lit(timedelta(minutes=h))).alias("at")) for h in (0, *horizons)]
-    sent = history.select("ticker", "avg_price", "volatility_alert", F.explode(F.array(*places)).alias("p"))
+    # Each window meets the later ones in one grouping: it is sent to the instants it follows. Windows
+    # are gathered by ticker and day before that, so that few of them are moved more than once.
+    instants = [F.col("window_start") - F.lit(timedelta(minutes=h)) for h in (0, *horizons)]
+    days = F.explode(F.array_distinct(F.array(*[floor_time(at, DAY) for at in instants]))).alias("day")
+    gathered = gather(history.select("ticker", "window_start", "avg_price", "volatility_alert", days), "ticker", "day")
+    places = [F.struct(F.lit(h).alias("h"), at.alias("at")) for h, at in zip((0, *horizons), instants, strict=True)]
+    sent = gathered.select("ticker", "day", "avg_price", "volatility_alert", F.explode(F.array(*places)).alias("p"))
+    sent = sent.where(floor_time(F.col("p.at"), DAY).eqNullSafe(F.col("day")))
 
     def price(h: int):
         return F.max(F.when(F.col("p.h") == h, F.col("avg_price")))
 
-    met = sent.groupBy("ticker", F.col("p.at").alias("at")).agg(
+    met = sent.groupBy("ticker", "day", F.col("p.at").alias("at")).agg(
         F.max(F.when(F.col("p.h") == 0, F.col("volatility_alert"))).alias("alert"), price(0).alias("own"), *(price(h).alias(f"in_{h}") for h in horizons)
     )
     moves = [F.struct(F.lit(h).alias("h"), (F.abs(F.try_divide(F.col(f"in_{h}") - F.col("own"), "own")) * 100).alias("move")) for h in horizons]
